@@ -35,14 +35,14 @@ SPLIT_SEED = 100
 
 # ---------------------------------------------------------------- ingestion
 
-def _normalised(raw: DataFrame) -> DataFrame:
+def normalise_census(raw: DataFrame) -> DataFrame:
     cols = [F.col(c) for c in raw.columns if c not in CATEGORY_COLUMNS + ["income"]]
     cols += [clean_category(c).alias(c) for c in CATEGORY_COLUMNS]
     cols += [clean_income("income").alias("income"), F.col("income").alias("raw_income")]
     return raw.select(*cols)
 
 
-def _problem(df: DataFrame) -> F.Column:
+def census_problem(df: DataFrame) -> F.Column:
     return (F.when(F.col("income").isNull(), F.lit("income is not <=50K or >50K"))
             .when(F.col("age").isNull(), F.lit("age is missing"))
             .when(F.col("fnlwgt").isNull(), F.lit("fnlwgt is missing"))
@@ -60,16 +60,16 @@ def clean_census(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     aggregates partially before its shuffle, so a much-repeated id stays cheap.
     ``keep`` names raw columns (such as source_file) to carry along.
     """
-    df = _normalised(raw)
-    valid = df.where(_problem(df).isNull())
+    df = normalise_census(raw)
+    valid = df.where(census_problem(df).isNull())
     out = valid.withColumn("label", F.when(F.col("income") == ">50K", 1.0).otherwise(0.0))
     return out.select(*CLEAN_COLUMNS, *keep).dropDuplicates(["record_id"])
 
 
 def quarantined_census(raw: DataFrame) -> DataFrame:
     """The invalid responses, one per record_id, with the reason they were refused."""
-    df = _normalised(raw)
-    bad = df.withColumn("reason", _problem(df)).where(F.col("reason").isNotNull())
+    df = normalise_census(raw)
+    bad = df.withColumn("reason", census_problem(df)).where(F.col("reason").isNotNull())
     return (bad.select("record_id", "age", "fnlwgt", "hours_per_week", "raw_income", "source_file", "reason")
                .dropDuplicates(["record_id"]))
 
