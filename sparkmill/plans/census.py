@@ -283,3 +283,155 @@ def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     prep.save(os.path.join(run_dir(spark, "census_feature_vectors"), "preparation"))
     out = prep.transform(rows)
     return out.select("record_id", "split", "label", vector_to_array("features").alias("features"))
+
+
+# ------------------------------------------------------------------------
+# DuckDB statements that recompute the census tables above from the raw
+# ``census`` table; tests compare the Spark results with them.
+
+CLEAN_CENSUS_SQL = r"""
+WITH n AS (
+  SELECT record_id, age, fnlwgt, education_num, capital_gain, capital_loss, hours_per_week,
+         nullif(nullif(lower(trim(workclass)), '?'), '') AS workclass,
+         nullif(nullif(lower(trim(education)), '?'), '') AS education,
+         nullif(nullif(lower(trim(marital_status)), '?'), '') AS marital_status,
+         nullif(nullif(lower(trim(occupation)), '?'), '') AS occupation,
+         nullif(nullif(lower(trim(sex)), '?'), '') AS sex,
+         nullif(nullif(lower(trim(native_region)), '?'), '') AS native_region,
+         upper(regexp_replace(trim(income), '\.$', '')) AS income
+  FROM census)
+SELECT DISTINCT record_id, age, workclass, fnlwgt, education, education_num, marital_status, occupation, sex,
+       capital_gain, capital_loss, hours_per_week, native_region, income,
+       CASE WHEN income = '>50K' THEN 1.0 ELSE 0.0 END::DOUBLE AS label
+FROM n
+WHERE income IN ('<=50K', '>50K') AND age IS NOT NULL AND fnlwgt IS NOT NULL AND hours_per_week IS NOT NULL
+"""
+
+_LONG_CATEGORIES = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, label FROM clean" for c in CATEGORY_COLUMNS)
+
+CATEGORY_INDEX_SQL = f"""
+WITH clean AS ({CLEAN_CENSUS_SQL}),
+long AS ({_LONG_CATEGORIES} UNION ALL SELECT 'income', income, label FROM clean)
+SELECT column_name, value, count(*)::BIGINT AS row_count,
+       (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1)::INTEGER AS code
+FROM long WHERE value IS NOT NULL GROUP BY column_name, value
+"""
+
+INCOME_RATES_SQL = f"""
+WITH clean AS ({CLEAN_CENSUS_SQL}), long AS ({_LONG_CATEGORIES})
+SELECT column_name, value, count(*)::BIGINT AS row_count, avg(label)::DOUBLE AS high_rate
+FROM long GROUP BY column_name, value
+"""
+
+_BUCKET = "(CAST('0x' || substr(md5('100:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) % 10000)"
+
+KEYED_SPLIT_SQL = f"""
+WITH clean AS ({CLEAN_CENSUS_SQL})
+SELECT record_id, {_BUCKET}::INTEGER AS bucket,
+       CASE WHEN {_BUCKET} < 7000 THEN 'train' ELSE 'test' END AS split
+FROM clean
+"""
+
+SPLIT_COUNTS_SQL = f"""
+WITH s AS (SELECT c.label, k.split FROM ({CLEAN_CENSUS_SQL}) c JOIN ({KEYED_SPLIT_SQL}) k USING (record_id)),
+sides AS (SELECT 'train' AS split UNION ALL SELECT 'test')
+SELECT sides.split, count(s.split)::BIGINT AS row_count, coalesce(sum(s.label), 0)::BIGINT AS high_count
+FROM sides LEFT JOIN s ON s.split = sides.split GROUP BY sides.split
+UNION ALL
+SELECT 'all', count(*)::BIGINT, coalesce(sum(label), 0)::BIGINT FROM s
+"""
+
+PREVIEW_SQL = f"""
+SELECT record_id, age, workclass, hours_per_week, income, label
+FROM ({CLEAN_CENSUS_SQL}) ORDER BY record_id LIMIT 20
+"""
+
+_RAW_COLUMNS = [("record_id", False), ("age", False), ("workclass", True), ("fnlwgt", False), ("education", True),
+                ("education_num", False), ("marital_status", True), ("occupation", True), ("sex", True),
+                ("capital_gain", False), ("capital_loss", False), ("hours_per_week", False),
+                ("native_region", True), ("income", True), ("source_file", True), ("loaded_at", False)]
+
+
+def _profile_row(c: str, text: bool) -> str:
+    unknown = f"count(*) FILTER (WHERE trim({c}) = '?')" if text else "0"
+    padded = f"count(*) FILTER (WHERE {c} <> trim({c}))" if text else "0"
+    clean = (f"count(DISTINCT CASE WHEN lower(trim({c})) <> '?' THEN lower(trim({c})) END)" if text
+             else f"count(DISTINCT {c})")
+    return (f"SELECT '{c}' AS column_name, count(*)::BIGINT AS total_rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count, ({unknown})::BIGINT AS unknown_count, "
+            f"({padded})::BIGINT AS padded_count, count(DISTINCT {c})::BIGINT AS distinct_count, "
+            f"({clean})::BIGINT AS distinct_clean FROM census")
+
+
+QUALITY_PROFILE_SQL = " UNION ALL ".join(_profile_row(c, t) for c, t in _RAW_COLUMNS)
+
+_AUC_FEATURES = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c}::DOUBLE AS x, label FROM clean WHERE {c} IS NOT NULL" for c in NUMERIC_COLUMNS)
+
+FEATURE_AUC_SQL = f"""
+WITH clean AS ({CLEAN_CENSUS_SQL}),
+long AS ({_AUC_FEATURES}),
+v AS (SELECT feature, x, sum(label) AS pos, sum(1 - label) AS neg FROM long GROUP BY feature, x),
+c AS (SELECT feature, x, pos, neg,
+             coalesce(sum(neg) OVER (PARTITION BY feature ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS neg_below FROM v)
+SELECT feature,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN (sum(pos * (neg_below + 0.5 * neg)) / (sum(pos) * sum(neg)))::DOUBLE END AS auc
+FROM c GROUP BY feature
+"""
+
+VECTOR_INDEX_SQL = f"""
+WITH clean AS ({CLEAN_CENSUS_SQL}),
+idx AS ({CATEGORY_INDEX_SQL}),
+n AS (SELECT column_name, count(*) AS n FROM idx GROUP BY column_name),
+coded AS (
+  SELECT c.age, c.fnlwgt, c.education_num, c.hours_per_week,
+         coalesce(w.code, (SELECT n FROM n WHERE column_name = 'workclass')) AS wc,
+         coalesce(s.code, (SELECT n FROM n WHERE column_name = 'sex')) AS sx,
+         coalesce(e.code, (SELECT n FROM n WHERE column_name = 'education')) AS ed,
+         coalesce(o.code, (SELECT n FROM n WHERE column_name = 'occupation')) AS oc
+  FROM clean c
+  LEFT JOIN idx w ON w.column_name = 'workclass' AND w.value = c.workclass
+  LEFT JOIN idx s ON s.column_name = 'sex' AND s.value = c.sex
+  LEFT JOIN idx e ON e.column_name = 'education' AND e.value = c.education
+  LEFT JOIN idx o ON o.column_name = 'occupation' AND o.value = c.occupation),
+slots AS (
+  SELECT DISTINCT 0 AS slot, 'age' AS feature, age::DOUBLE AS value FROM coded UNION
+  SELECT DISTINCT 1, 'workclass', wc::DOUBLE FROM coded UNION
+  SELECT DISTINCT 2, 'fnlwgt', fnlwgt::DOUBLE FROM coded UNION
+  SELECT DISTINCT 3, 'education_num', education_num::DOUBLE FROM coded UNION
+  SELECT DISTINCT 4, 'hours_per_week', hours_per_week::DOUBLE FROM coded UNION
+  SELECT DISTINCT 5, 'sex', sx::DOUBLE FROM coded UNION
+  SELECT DISTINCT 6, 'education', ed::DOUBLE FROM coded UNION
+  SELECT DISTINCT 7, 'occupation', oc::DOUBLE FROM coded),
+small AS (SELECT slot FROM slots GROUP BY slot HAVING count(*) <= 4)
+SELECT slot::INTEGER AS slot, feature, value,
+       (row_number() OVER (PARTITION BY slot ORDER BY CASE WHEN value = 0 THEN 0 ELSE 1 END, value) - 1)::INTEGER AS code
+FROM slots WHERE slot IN (SELECT slot FROM small)
+"""
+
+NAIVE_BAYES_PARAMS_SQL = f"""
+WITH clean AS ({CLEAN_CENSUS_SQL}),
+train AS (SELECT * FROM clean WHERE {_BUCKET} < 7000),
+wc AS (SELECT workclass AS value, (row_number() OVER (ORDER BY count(*) DESC, workclass) - 1) AS code
+       FROM train WHERE workclass IS NOT NULL GROUP BY workclass),
+nwc AS (SELECT count(*) AS n FROM wc),
+slots AS (SELECT code AS pos, 'workclass=' || value AS feature FROM wc WHERE code < (SELECT n FROM nwc) - 1
+          UNION ALL SELECT (SELECT n FROM nwc) - 1, 'age'
+          UNION ALL SELECT (SELECT n FROM nwc), 'hours_per_week'),
+cls AS (SELECT label AS class, count(*) AS nc FROM train GROUP BY label),
+k AS (SELECT count(*) AS k, sum(nc) AS n FROM cls),
+sums AS (
+  SELECT t.label AS class, s.feature,
+         sum(CASE WHEN s.feature = 'age' THEN t.age WHEN s.feature = 'hours_per_week' THEN t.hours_per_week
+                  WHEN s.feature = 'workclass=' || t.workclass THEN 1 ELSE 0 END)::DOUBLE AS s
+  FROM train t CROSS JOIN slots s GROUP BY t.label, s.feature),
+tot AS (SELECT class, sum(s) AS total FROM sums GROUP BY class),
+d AS (SELECT count(*) AS d FROM slots)
+SELECT sums.class::DOUBLE AS class, sums.feature,
+       ln((cls.nc + 1.0) / ((SELECT n FROM k) + (SELECT k FROM k)))::DOUBLE AS log_prior,
+       ln((sums.s + 1.0) / (tot.total + (SELECT d FROM d)))::DOUBLE AS log_theta
+FROM sums JOIN cls USING (class) JOIN tot USING (class)
+"""

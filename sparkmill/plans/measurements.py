@@ -199,3 +199,57 @@ def measurements_classifier_comparison(spark: SparkSession, data_dir: str) -> Da
     accs.sort(key=lambda r: (-r[1], r[0]))
     rows = [(name, acc, i + 1, i == 0) for i, (name, acc) in enumerate(accs)]
     return spark.createDataFrame(rows, "model string, accuracy double, rank int, is_best boolean")
+
+
+# ------------------------------------------------------------------------
+# DuckDB statements that recompute the measurement tables from the raw table.
+
+CLEAN_MEASUREMENTS_SQL = """
+SELECT DISTINCT sample_id, height_cm, weight_kg, shoe_size, lower(trim(label)) AS label
+FROM measurements
+WHERE height_cm IS NOT NULL AND weight_kg IS NOT NULL AND shoe_size IS NOT NULL
+  AND lower(trim(label)) IN ('female', 'male')
+"""
+
+_LONG_MEASUREMENTS = f"""
+WITH clean AS ({CLEAN_MEASUREMENTS_SQL}),
+long AS (SELECT label, 'height_cm' AS feature, height_cm::DOUBLE AS x FROM clean
+         UNION ALL SELECT label, 'weight_kg', weight_kg::DOUBLE FROM clean
+         UNION ALL SELECT label, 'shoe_size', shoe_size::DOUBLE FROM clean)
+"""
+
+CLASS_SUMMARY_SQL = f"""
+{_LONG_MEASUREMENTS}
+SELECT label, feature, count(*)::BIGINT AS rows, avg(x)::DOUBLE AS mean, stddev_samp(x)::DOUBLE AS stddev
+FROM long GROUP BY label, feature
+"""
+
+GAUSSIAN_NB_SQL = f"""
+{_LONG_MEASUREMENTS},
+vmax AS (SELECT max(v) AS v FROM (SELECT var_pop(x) AS v FROM long GROUP BY feature)),
+n AS (SELECT count(*) AS n FROM clean)
+SELECT label, feature, (count(*) / (SELECT n FROM n))::DOUBLE AS prior, avg(x)::DOUBLE AS mean,
+       (var_pop(x) + 1e-9 * (SELECT v FROM vmax))::DOUBLE AS variance
+FROM long GROUP BY label, feature
+"""
+
+KNN_EXACT_SQL = f"""
+WITH clean AS ({CLEAN_MEASUREMENTS_SQL}),
+b AS (SELECT *, CAST('0x' || substr(md5('100:' || CAST(sample_id AS VARCHAR)), 1, 8) AS BIGINT) % 10000 AS bucket
+      FROM clean),
+train AS (SELECT * FROM b WHERE bucket < 7000),
+test AS (SELECT * FROM b WHERE bucket >= 7000),
+pairs AS (
+  SELECT q.sample_id, q.label, t.sample_id AS n_id, t.label AS n_label,
+         row_number() OVER (PARTITION BY q.sample_id ORDER BY
+           (q.height_cm - t.height_cm)::DOUBLE ^ 2 + (q.weight_kg - t.weight_kg)::DOUBLE ^ 2
+           + (q.shoe_size - t.shoe_size)::DOUBLE ^ 2, t.sample_id) AS r
+  FROM test q CROSS JOIN train t),
+top AS (SELECT * FROM pairs WHERE r <= 5),
+votes AS (SELECT sample_id, n_label, count(*) AS c, min(r) AS first_r FROM top GROUP BY sample_id, n_label),
+best AS (SELECT sample_id, n_label AS prediction,
+                row_number() OVER (PARTITION BY sample_id ORDER BY c DESC, first_r) AS pick FROM votes)
+SELECT t.sample_id, t.label, b.prediction, list(t.n_id ORDER BY t.r) AS neighbour_ids
+FROM top t JOIN best b ON b.sample_id = t.sample_id AND b.pick = 1
+GROUP BY t.sample_id, t.label, b.prediction
+"""

@@ -122,3 +122,18 @@ def hashtag_top_approx(spark: SparkSession, data_dir: str, k: int = 20, error_sh
     m = max(1000, math.ceil((stats["n"] or 0) / max(error_share * max(n_posts, 1), 1e-9)) + 1)
     top = sketches.top_k_heavy(pairs, "tag", k, m=m)
     return top.select("rank", "tag", F.col("approx").cast("bigint").alias("approx_posts"))
+
+
+# ------------------------------------------------------------------------
+# DuckDB statements that recompute post tables from the raw posts.
+
+KEYWORD_SEARCH_SQL = r"""
+SELECT DISTINCT post_id, author, posted_at, text FROM posts
+WHERE text IS NOT NULL
+  AND list_contains(regexp_split_to_array(lower(text), '[^\p{L}\p{N}]+'), 'deeplearning')
+"""
+
+CANONICAL_SHAPE_SQL = """
+SELECT post_id, count(*)::BIGINT AS deliveries, bool_or(retweet_of IS NOT NULL) AS is_retweet
+FROM posts GROUP BY post_id
+"""

@@ -241,3 +241,62 @@ def item_popularity(spark: SparkSession, data_dir: str, top: int = 20) -> DataFr
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("likes").desc(), F.col("item_id"))))
     return ranked.join(read_movies(spark, data_dir).select("item_id", "title"), "item_id", "left") \
         .select(F.col("rank").cast("int"), "item_id", "title", "likes", "raters", "avg_rating")
+
+
+# ------------------------------------------------------------------------
+# DuckDB statements that recompute the rating tables from the raw feed.
+
+LATEST_RATINGS_SQL = """
+WITH v AS (SELECT user_id, item_id, rated_at, rating, max(ingested_at) AS ingested_at
+           FROM movie_ratings WHERE rating IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, ingested_at DESC,
+                                   rating DESC) AS k,
+             count(*) OVER (PARTITION BY user_id, item_id) AS versions FROM v)
+SELECT user_id, item_id, rating, rated_at, versions::BIGINT AS versions FROM r WHERE k = 1
+"""
+
+POSITIVES_SQL = f"SELECT user_id, item_id, rating FROM ({LATEST_RATINGS_SQL}) WHERE rating >= 4.0"
+
+RATING_SPLIT_SQL = f"""
+SELECT user_id, item_id,
+       CASE WHEN CAST('0x' || substr(md5('100:' || CAST(user_id AS VARCHAR) || ':' || CAST(item_id AS VARCHAR)),
+                                     1, 8) AS BIGINT) % 10000 < 8000 THEN 'train' ELSE 'test' END AS split
+FROM ({POSITIVES_SQL})
+"""
+
+INTERACTION_STATS_SQL = f"""
+WITH s AS ({RATING_SPLIT_SQL}),
+per AS (SELECT split, count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items, count(*) AS interactions
+        FROM s GROUP BY split
+        UNION ALL SELECT 'all', count(DISTINCT user_id), count(DISTINCT item_id), count(*) FROM s),
+sides AS (SELECT unnest(['train', 'test', 'all']) AS split)
+SELECT sides.split, coalesce(users, 0)::BIGINT AS users, coalesce(items, 0)::BIGINT AS items,
+       coalesce(interactions, 0)::BIGINT AS interactions,
+       CASE WHEN users > 0 AND items > 0 THEN interactions / (users::DOUBLE * items) END AS density
+FROM sides LEFT JOIN per USING (split)
+"""
+
+KNOWN_POSITIVES_SQL = f"""
+WITH t AS (SELECT user_id, item_id FROM ({RATING_SPLIT_SQL}) WHERE split = 'train' AND user_id IN (3, 25, 450)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY item_id) AS rank FROM t)
+SELECT r.user_id, r.rank::INTEGER AS rank, r.item_id, m.title FROM r LEFT JOIN movies m USING (item_id)
+WHERE r.rank <= 3
+"""
+
+ARRIVAL_LAG_SQL = """
+WITH l AS (SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS arrival_day,
+                  epoch_us(ingested_at) - epoch_us(rated_at) AS lag, rating FROM movie_ratings)
+SELECT arrival_day, count(*)::BIGINT AS rows, count(*) FILTER (WHERE lag > 86400000000)::BIGINT AS late_rows,
+       floor(max(lag) / 1000000)::BIGINT AS max_lag_seconds, count(*) FILTER (WHERE rating IS NULL)::BIGINT AS null_ratings
+FROM l GROUP BY arrival_day
+"""
+
+ITEM_POPULARITY_SQL = f"""
+WITH cur AS ({LATEST_RATINGS_SQL}),
+per AS (SELECT item_id, count(*) FILTER (WHERE rating >= 4.0) AS likes, count(*) AS raters, avg(rating) AS avg_rating
+        FROM cur GROUP BY item_id),
+top AS (SELECT *, row_number() OVER (ORDER BY likes DESC, item_id) AS rank FROM per WHERE likes > 0)
+SELECT top.rank::INTEGER AS rank, top.item_id, m.title, top.likes::BIGINT AS likes, top.raters::BIGINT AS raters,
+       top.avg_rating::DOUBLE AS avg_rating
+FROM top LEFT JOIN movies m USING (item_id) WHERE top.rank <= 20
+"""
