@@ -2,8 +2,9 @@
 radial-basis kernel exp(-gamma * |x - y|^2) (Rahimi and Recht, 2007).
 
 z(x) = sqrt(2 / D) * cos(W x + b) with W ~ N(0, 2 gamma) and b ~ U(0, 2 pi).
-The D x d projection is a small driver-side parameter; the map itself is
-column arithmetic, so a linear SVM on z runs as an ordinary Spark ML fit.
+The D x d projection is a small parameter shipped with the function; the map
+runs as a vectorised pandas UDF over Arrow batches (one matrix product per
+batch), and a linear SVM on z is an ordinary Spark ML fit.
 """
 
 from __future__ import annotations
@@ -11,20 +12,24 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def random_fourier_features(df: DataFrame, features: list[str], gamma: float, components: int = 128,
                             seed: int = 7, output: str = "rff") -> DataFrame:
     rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(features)))
+    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(len(features), components))
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
     scale = math.sqrt(2.0 / components)
-    x = [F.col(f).cast("double") for f in features]
-    comps = []
-    for d in range(components):
-        proj = sum((x[j] * F.lit(float(w[d, j])) for j in range(len(features))), F.lit(float(b[d])))
-        comps.append(F.lit(scale) * F.cos(proj))
-    return df.withColumn(output, array_to_vector(F.array(*comps)))
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def fourier(*cols: pd.Series) -> pd.Series:
+        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
+        z = scale * np.cos(x @ w + b)
+        return pd.Series(list(z))
+
+    return df.withColumn(output, array_to_vector(fourier(*[F.col(f).cast("double") for f in features])))

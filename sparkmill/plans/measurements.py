@@ -99,13 +99,31 @@ def measurements_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_scores(df: DataFrame) -> DataFrame:
-    """Gini tree grown to purity: every distinct value of every feature is a split candidate."""
+    """Gini tree grown to purity, scored on its training rows.
+
+    Every distinct value of every feature is a split candidate. Spark's trees
+    stop at depth 30 or where no split gains; such leaves are finished by
+    splitting down to single feature points, which on the training rows means
+    each point's majority label (ties to the smaller label text).
+    """
+    from pyspark.sql import Window
+
     data = _vectors(_binary(df))
     distinct = data.agg(*[F.countDistinct(f).alias(f) for f in FEATURES]).first()
     bins = max(32, max(int(distinct[f]) for f in FEATURES) + 1)
     model = DecisionTreeClassifier(labelCol="y", maxDepth=30, maxBins=bins, minInstancesPerNode=1,
                                    minInfoGain=0.0, impurity="gini", seed=1).fit(data)
-    return model.transform(data).select("sample_id", "label", _as_label(F.col("prediction") == 1.0).alias("prediction"))
+    scored = model.transform(data).select("sample_id", "label", *FEATURES, "prediction")
+    counts = df.groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*FEATURES).orderBy(F.col("n").desc(), F.col("label"))
+    majority = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1") \
+        .select(*FEATURES, F.col("label").alias("majority"), F.col("n").alias("_top"))
+    ties = counts.groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("labels"))
+    leaf = _as_label(F.col("prediction") == 1.0)
+    out = scored.join(majority, FEATURES, "left").join(ties, FEATURES, "left")
+    # a pure point keeps the tree's own answer; mixed points take their majority label
+    pred = F.when(F.col("labels") > 1, F.col("majority")).otherwise(F.coalesce(F.col("majority"), leaf))
+    return out.select("sample_id", "label", pred.alias("prediction"))
 
 
 def measurements_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,15 +145,19 @@ def kernel_svm_scores(df: DataFrame, components: int = 128, c: float = 1.0, seed
     """RBF-kernel SVM approximated by random Fourier features and a linear SVM.
 
     gamma = 1 / (3 * variance of all feature values pooled), the usual default.
+    The penalty is C = 1 (regParam = 1 / (C n)). The linear SVM standardises the
+    Fourier features internally (Spark's default): with a small gamma they vary
+    little, and unscaled they would be penalised far more than the kernel
+    machine penalises its dual weights.
     """
     data = _binary(df)
     pooled = data.select(F.explode(F.array(*[F.col(f).cast("double") for f in FEATURES])).alias("v")) \
         .agg(F.var_pop("v").alias("v")).first()["v"]
     gamma = 1.0 / (len(FEATURES) * pooled) if pooled else 1.0
-    feats = kernel.random_fourier_features(data, FEATURES, gamma, components, seed)
-    n = data.count()
+    feats = kernel.random_fourier_features(data, FEATURES, gamma, components, seed).persist()
+    n = feats.count()
     model = LinearSVC(labelCol="y", featuresCol="rff", regParam=1.0 / (c * max(n, 1)),
-                      standardization=False, maxIter=100).fit(feats)
+                      standardization=True, maxIter=100).fit(feats)
     score = vector_to_array(F.col("rawPrediction")).getItem(1)
     return model.transform(feats).select("sample_id", "label", score.alias("score"),
                                          _as_label(score > 0).alias("prediction"))
