@@ -34,7 +34,7 @@ def _normalise(mat: np.ndarray) -> np.ndarray:
 
 
 def cosine_top_k(vectors: DataFrame, key: str = "word", vec: str = "vector", k: int = 5,
-                 approximate: bool = False, projected_dims: int = 24, candidates: int = 20,
+                 approximate: bool = False, projected_dims: int = 32, candidates: int = 40,
                  seed: int = 11) -> DataFrame:
     """``key, rank, neighbour, similarity`` for the k most cosine-similar other rows.
 
