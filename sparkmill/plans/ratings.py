@@ -300,3 +300,34 @@ SELECT top.rank::INTEGER AS rank, top.item_id, m.title, top.likes::BIGINT AS lik
        top.avg_rating::DOUBLE AS avg_rating
 FROM top LEFT JOIN movies m USING (item_id) WHERE top.rank <= 20
 """
+
+
+def warp_scores(users: DataFrame, items: DataFrame, user_ids: list[int]) -> DataFrame:
+    """score = U_u . V_i + b_i for a short list of users over every item of the model."""
+    fac = {r["user_id"]: r["factors"] for r in users.where(F.col("user_id").isin(list(user_ids))).collect()}
+    if not fac:
+        return items.sparkSession.createDataFrame([], "user_id bigint, item_id bigint, score double")
+    per_user = F.array(*[
+        F.struct(F.lit(u).cast("bigint").alias("user_id"),
+                 (F.aggregate(F.zip_with("factors", F.array(*[F.lit(float(x)) for x in f]), lambda a, b: a * b),
+                              F.lit(0.0), lambda acc, x: acc + x) + F.col("bias")).alias("score"))
+        for u, f in fac.items()])
+    return items.select("item_id", F.inline(per_user)).select("user_id", "item_id", "score")
+
+
+def movie_recommendations_warp(spark: SparkSession, data_dir: str, epochs: int = 30) -> DataFrame:
+    """Known liked titles and top three titles for the showcase users from a ranking-loss
+    (WARP) factor model trained for 30 epochs on the training positives."""
+    from sparkmill.operators.warp import fit_warp
+
+    split = split_rows(spark, data_dir).persist()
+    train = train_positives(split)
+    movies = read_movies(spark, data_dir)
+    users, items = fit_warp(train, epochs=epochs)
+    known = known_positives(train, movies).select("user_id", F.lit("known").alias("kind"), "rank", "item_id", "title")
+    scores = warp_scores(users, items, list(SHOWCASE_USERS))
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
+    top = (scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= 3)
+                 .join(movies.select("item_id", "title"), "item_id", "left")
+                 .select("user_id", F.lit("recommended").alias("kind"), "rank", "item_id", "title"))
+    return known.unionByName(top)
