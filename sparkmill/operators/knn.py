@@ -94,7 +94,7 @@ def knn_classify(train: DataFrame, queries: DataFrame, id_col: str, label_col: s
                               F.array().cast("array<bigint>").alias("neighbour_ids"), F.lit(True).alias("exact"))
     span = max(float(stats[f"hi{i}"]) - float(stats[f"lo{i}"]) for i in range(dims))
     if cell is None:
-        cell = max(1.0, span / 16.0)
+        cell = max(1.0, span / 32.0)
     need = min(k, n_train)
     qcols = [F.col(f"q{i}").alias(f) for i, f in enumerate(features)]
     accepted = []

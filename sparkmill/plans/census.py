@@ -268,9 +268,9 @@ def fit_set_a(train: DataFrame):
 
 
 def model_rows(spark: SparkSession, data_dir: str, train_share: float = 0.7,
-               require: tuple[str, ...] = ()) -> DataFrame:
-    """Clean rows tagged with their side of the keyed split."""
-    df = clean_rows(spark, data_dir)
+               require: tuple[str, ...] = (), clean: DataFrame | None = None) -> DataFrame:
+    """Clean rows (computed, or the given ``clean`` table) tagged with their side of the keyed split."""
+    df = clean if clean is not None else clean_rows(spark, data_dir)
     for c in require:
         df = df.where(F.col(c).isNotNull())
     return split_rows(df, train_share=train_share)

@@ -63,11 +63,11 @@ def _binary_output(scored: DataFrame, prob: F.Column) -> DataFrame:
 
 # ---------------------------------------------------------------- learners
 
-def fit_logistic(spark: SparkSession, data_dir: str, seed: int = 100) -> ModelRun:
+def fit_logistic(spark: SparkSession, data_dir: str, seed: int = 100, clean: DataFrame | None = None) -> ModelRun:
     """Two-class logistic regression on set A, 10 iterations, no penalty."""
     from sparkmill.plans.census import split_rows
 
-    rows = split_rows(clean_rows(spark, data_dir), seed=seed)
+    rows = split_rows(clean if clean is not None else clean_rows(spark, data_dir), seed=seed)
     train, test = _train_test(rows)
     prep = fit_set_a(train)
     lr = LogisticRegression(maxIter=10, regParam=0.0, family="binomial")
@@ -79,11 +79,11 @@ def logistic_output(run: ModelRun) -> DataFrame:
     return _binary_output(run.scored(), _class1())
 
 
-def fit_softmax(spark: SparkSession, data_dir: str) -> ModelRun:
+def fit_softmax(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> ModelRun:
     """Multinomial logistic regression on set A; classes coded by training frequency."""
     from pyspark.ml.feature import StringIndexer
 
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, clean=clean)
     train, test = _train_test(rows)
     # Only incomes seen in training are classes; a test row with another value is an error.
     classes = StringIndexer(inputCol="income", outputCol="class_code", handleInvalid="error",
@@ -105,9 +105,9 @@ def softmax_output(run: ModelRun) -> DataFrame:
                                pred.cast("double").alias("prediction"), probs.alias("probabilities"))
 
 
-def fit_tree(spark: SparkSession, data_dir: str) -> ModelRun:
+def fit_tree(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> ModelRun:
     """Gini decision tree of depth at most 3 on set A."""
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, clean=clean)
     train, test = _train_test(rows)
     prep = fit_set_a(train)
     model = DecisionTreeClassifier(maxDepth=3, impurity="gini", seed=MODEL_SEED).fit(prep.transform(train))
@@ -120,9 +120,9 @@ def fit_set_b(train: DataFrame) -> Preparation:
                            max_categories=4)
 
 
-def fit_boosted(spark: SparkSession, data_dir: str) -> ModelRun:
+def fit_boosted(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> ModelRun:
     """Ten boosted trees with logistic loss, depth 5, step 0.1, on set B."""
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, clean=clean)
     train, test = _train_test(rows)
     prep = fit_set_b(train)
     model = GBTClassifier(maxIter=10, maxDepth=5, stepSize=0.1, lossType="logistic",
@@ -130,9 +130,9 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> ModelRun:
     return ModelRun("census_income_boosted", prep, model, test, train)
 
 
-def fit_naive_bayes(spark: SparkSession, data_dir: str) -> ModelRun:
+def fit_naive_bayes(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> ModelRun:
     """Multinomial naive Bayes with smoothing 1 on set A."""
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, clean=clean)
     train, test = _train_test(rows)
     prep = fit_set_a(train)
     model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(prep.transform(train))
@@ -153,9 +153,9 @@ def fit_set_d(train: DataFrame) -> Preparation:
     return fit_preparation(train, coded=["sex"], numeric=["age"], order=["age", "sex"])
 
 
-def fit_svm(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> ModelRun:
+def fit_svm(spark: SparkSession, data_dir: str, train_share: float = 0.8, clean: DataFrame | None = None) -> ModelRun:
     """Linear SVM (hinge loss, L2 0.04, 5 iterations) on set D; responses with a sex only."""
-    rows = model_rows(spark, data_dir, train_share=train_share, require=("sex",))
+    rows = model_rows(spark, data_dir, train_share=train_share, require=("sex",), clean=clean)
     train, test = _train_test(rows)
     prep = fit_set_d(train)
     model = LinearSVC(maxIter=5, regParam=0.04).fit(prep.transform(train))
@@ -175,18 +175,18 @@ def fit_set_c(train: DataFrame) -> Preparation:
     return fit_preparation(train, coded=VECTOR_CODED, numeric=numeric, order=VECTOR_SLOTS, max_categories=4)
 
 
-def fit_rate_tree(spark: SparkSession, data_dir: str) -> ModelRun:
+def fit_rate_tree(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> ModelRun:
     """Variance-reducing regression tree of depth at most 5 on set C."""
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, clean=clean)
     train, test = _train_test(rows)
     prep = fit_set_c(train)
     model = DecisionTreeRegressor(maxDepth=5, seed=MODEL_SEED).fit(prep.transform(train))
     return ModelRun("census_rate_tree", prep, model, test, train)
 
 
-def fit_rate_boosted(spark: SparkSession, data_dir: str) -> ModelRun:
+def fit_rate_boosted(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> ModelRun:
     """Ten boosted regression trees with squared loss on set B."""
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, clean=clean)
     train, test = _train_test(rows)
     prep = fit_set_b(train)
     model = GBTRegressor(maxIter=10, maxDepth=5, stepSize=0.1, lossType="squared",
@@ -194,9 +194,9 @@ def fit_rate_boosted(spark: SparkSession, data_dir: str) -> ModelRun:
     return ModelRun("census_rate_boosted", prep, model, test, train)
 
 
-def fit_rate_forest(spark: SparkSession, data_dir: str) -> ModelRun:
+def fit_rate_forest(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> ModelRun:
     """Two-tree random forest regressor of depth 2, seed 42, on set D."""
-    rows = model_rows(spark, data_dir, require=("sex",))
+    rows = model_rows(spark, data_dir, require=("sex",), clean=clean)
     train, test = _train_test(rows)
     prep = fit_set_d(train)
     model = RandomForestRegressor(numTrees=2, maxDepth=2, seed=42).fit(prep.transform(train))
@@ -279,9 +279,12 @@ def tree_rows(run: ModelRun) -> list[tuple]:
 
 def census_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, size and weight of every tree in the census tree models."""
-    runs = [fit_tree(spark, data_dir), fit_rate_tree(spark, data_dir), fit_boosted(spark, data_dir),
-            fit_rate_boosted(spark, data_dir), fit_rate_forest(spark, data_dir)]
+    clean = clean_rows(spark, data_dir).persist()
+    runs = [fit_tree(spark, data_dir, clean=clean), fit_rate_tree(spark, data_dir, clean=clean),
+            fit_boosted(spark, data_dir, clean=clean), fit_rate_boosted(spark, data_dir, clean=clean),
+            fit_rate_forest(spark, data_dir, clean=clean)]
     rows = [r for run in runs for r in tree_rows(run)]
+    clean.unpersist()
     return spark.createDataFrame(rows, "model string, tree_index int, depth int, num_nodes int, weight double")
 
 
@@ -310,14 +313,18 @@ def census_naive_bayes_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six income classifiers on the same 70/30 split, ranked by test accuracy."""
+    """All six income classifiers on the same 70/30 split, ranked by test accuracy.
+
+    The clean rows are computed once and cached for the six fits.
+    """
+    clean = clean_rows(spark, data_dir).persist()
     runs = [
-        (fit_logistic(spark, data_dir), logistic_output, "probability"),
-        (fit_softmax(spark, data_dir), None, "probability"),
-        (fit_tree(spark, data_dir), lambda r: _binary_output(r.scored(), _class1()), "probability"),
-        (fit_boosted(spark, data_dir), lambda r: _binary_output(r.scored(), _class1()), "probability"),
-        (fit_naive_bayes(spark, data_dir), naive_bayes_output, "probability"),
-        (fit_svm(spark, data_dir, train_share=0.7), svm_output, "margin"),
+        (fit_logistic(spark, data_dir, clean=clean), logistic_output, "probability"),
+        (fit_softmax(spark, data_dir, clean=clean), None, "probability"),
+        (fit_tree(spark, data_dir, clean=clean), lambda r: _binary_output(r.scored(), _class1()), "probability"),
+        (fit_boosted(spark, data_dir, clean=clean), lambda r: _binary_output(r.scored(), _class1()), "probability"),
+        (fit_naive_bayes(spark, data_dir, clean=clean), naive_bayes_output, "probability"),
+        (fit_svm(spark, data_dir, train_share=0.7, clean=clean), svm_output, "margin"),
     ]
     rows = []
     for run, output, score in runs:
@@ -336,6 +343,7 @@ def census_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
             out = output(run)
         report = classification_report(run, out, score)
         rows.append((run.name, int(report["test_rows"]), report["accuracy"], report["auc"]))
+    clean.unpersist()
     rows.sort(key=lambda r: (-(r[2] if r[2] is not None else -1.0), r[0]))
     table = [(name, n, acc, auc, i + 1, i == 0) for i, (name, n, acc, auc) in enumerate(rows)]
     return spark.createDataFrame(

@@ -157,7 +157,7 @@ def kernel_svm_scores(df: DataFrame, components: int = 128, c: float = 1.0, seed
     feats = kernel.random_fourier_features(data, FEATURES, gamma, components, seed).persist()
     n = feats.count()
     model = LinearSVC(labelCol="y", featuresCol="rff", regParam=1.0 / (c * max(n, 1)),
-                      standardization=True, maxIter=100).fit(feats)
+                      standardization=True, maxIter=30).fit(feats)
     score = vector_to_array(F.col("rawPrediction")).getItem(1)
     return model.transform(feats).select("sample_id", "label", score.alias("score"),
                                          _as_label(score > 0).alias("prediction"))

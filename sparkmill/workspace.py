@@ -20,23 +20,27 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    On a local master with no folder configured, a fresh folder under the
-    system temp directory is taken and registered, which is what tests and
-    single-machine runs need. On a cluster the folder must be configured,
+    Taken from ``spark.checkpoint.dir``, or else from the folder already set on
+    the SparkContext. On a local master with neither, a fresh folder under the
+    system temp directory is taken and set on the context, which is what tests
+    and single-machine runs need. On a cluster the folder must be configured,
     because a machine-local folder is invisible to other executors.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by the cluster before running this job")
     folder = tempfile.mkdtemp(prefix="sparkmill-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
