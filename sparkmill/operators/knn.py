@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmill.workspace import cut_lineage
+
 
 def _cells(features: list[str], cell: float) -> list[F.Column]:
     return [F.floor(F.col(f) / F.lit(cell)).cast("long").alias(f"c{i}") for i, f in enumerate(features)]
@@ -101,7 +103,7 @@ def knn_classify(train: DataFrame, queries: DataFrame, id_col: str, label_col: s
     pending = qpts
     r, first = 1, True
     while True:
-        res = _round(pending, tr, features, k, r, cell, id_col).persist()
+        res = cut_lineage(_round(pending, tr, features, k, r, cell, id_col))
         covers_all = r * cell > span
         if covers_all:
             ok = res.withColumn("exact", F.lit(True))
@@ -112,7 +114,7 @@ def knn_classify(train: DataFrame, queries: DataFrame, id_col: str, label_col: s
         accepted.append(ok)
         if covers_all:
             break
-        pending = pending.join(ok.select(*qcols), features, "left_anti").persist()
+        pending = cut_lineage(pending.join(ok.select(*qcols), features, "left_anti"))
         if pending.limit(1).count() == 0:
             break
         r, first = r * 2, False
