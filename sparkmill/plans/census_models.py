@@ -27,7 +27,7 @@ from sparkmill.operators import metrics
 from sparkmill.operators.features import Preparation, fit_preparation
 from sparkmill.plans.census import (VECTOR_CODED, VECTOR_SLOTS, clean_rows, coded_vector_rows,
                                     fit_set_a, model_rows)
-from sparkmill.workspace import run_dir
+from sparkmill.workspace import run_dir, write_report
 
 MODEL_SEED = 1
 
@@ -210,41 +210,81 @@ def regression_output(run: ModelRun) -> DataFrame:
 # ------------------------------------------------------------ query tables
 
 def census_income_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logistic_output(fit_logistic(spark, data_dir))
+    """Scored test rows of the income model, produced by the training job (which also
+    saves the preparation and model and reports test AUC and accuracy)."""
+    from sparkmill.sources.tables import table_path
+
+    out_dir = run_dir(spark, "census_income_logistic")
+    train_income_model(spark, table_path(data_dir, "census"), out_dir)
+    return spark.read.parquet(os.path.join(out_dir, "scored_test"))
 
 
 def census_income_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    return softmax_output(fit_softmax(spark, data_dir))
+    """Class probabilities per test row; the model is saved with its class dictionary."""
+    run = fit_softmax(spark, data_dir)
+    out = softmax_output(run)
+    folder = run_dir(spark, "census_income_softmax")
+    run.preparation.save(os.path.join(folder, "preparation_with_classes"))
+    run.model.save(os.path.join(folder, "model"))
+    write_report(spark, "census_income_softmax", {"classes": run.extra["classes"],
+                                                  "accuracy": metrics.accuracy(out)},
+                 os.path.join(folder, "report"))
+    return out
 
 
 def census_income_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fit_tree(spark, data_dir)
-    return _binary_output(run.scored(), _class1())
+    out = _binary_output(run.scored(), _class1())
+    write_report(spark, "census_income_tree", {"auc": metrics.binary_auc(out, "probability"),
+                                               "depth": run.model.depth, "num_nodes": run.model.numNodes})
+    return out
 
 
 def census_income_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fit_boosted(spark, data_dir)
-    return _binary_output(run.scored(), _class1())
+    out = _binary_output(run.scored(), _class1())
+    write_report(spark, "census_income_boosted", {"test_error": metrics.test_error(out)})
+    return out
 
 
 def census_income_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return naive_bayes_output(fit_naive_bayes(spark, data_dir))
+    out = naive_bayes_output(fit_naive_bayes(spark, data_dir))
+    write_report(spark, "census_income_naive_bayes", {"accuracy": metrics.accuracy(out)})
+    return out
 
 
 def census_income_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return svm_output(fit_svm(spark, data_dir))
+    run = fit_svm(spark, data_dir)
+    out = svm_output(run)
+    write_report(spark, "census_income_svm", {
+        "accuracy": metrics.accuracy(out),
+        "weights": dict(zip(run.preparation.slot_names, run.model.coefficients.toArray().tolist())),
+        "intercept": run.model.intercept})
+    return out
 
 
 def census_rate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regression_output(fit_rate_tree(spark, data_dir))
+    run = fit_rate_tree(spark, data_dir)
+    out = regression_output(run)
+    write_report(spark, "census_rate_tree", {**regression_report(run, out), "depth": run.model.depth,
+                                             "num_nodes": run.model.numNodes})
+    return out
 
 
 def census_rate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regression_output(fit_rate_boosted(spark, data_dir))
+    run = fit_rate_boosted(spark, data_dir)
+    out = regression_output(run)
+    write_report(spark, "census_rate_boosted", {**regression_report(run, out),
+                                                "trees": [list(r[2:]) for r in tree_rows(run)]})
+    return out
 
 
 def census_rate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regression_output(fit_rate_forest(spark, data_dir))
+    run = fit_rate_forest(spark, data_dir)
+    out = regression_output(run)
+    write_report(spark, "census_rate_forest", {"importances": dict(zip(
+        run.preparation.slot_names, run.model.featureImportances.toArray().tolist()))})
+    return out
 
 
 # --------------------------------------------------------------- reports
@@ -380,7 +420,9 @@ def census_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     points = kmeans_points(spark, data_dir)
     model = fit_kmeans(points)
     centers = [c.tolist() for c in model.clusterCenters()]
-    return _assign(points, centers).select("record_id", "cluster", "sq_distance")
+    out = _assign(points, centers).select("record_id", "cluster", "sq_distance")
+    write_report(spark, "census_kmeans", {"cost": out.agg(F.sum("sq_distance")).first()[0], "centers": centers})
+    return out
 
 
 def census_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,16 +463,11 @@ def fit_bisecting(points: DataFrame, k: int = 2, seed: int = 1):
     return BisectingKMeans(k=k, minDivisibleClusterSize=1.0, seed=seed, maxIter=100).fit(points)
 
 
-def bisecting_report(spark: SparkSession, data_dir: str) -> dict:
-    points = bisecting_points(spark, data_dir)
-    model = fit_bisecting(points)
-    return {"k": model.summary.k, "centers": [c.tolist() for c in model.clusterCenters()]}
-
-
 def census_bisecting_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     points = bisecting_points(spark, data_dir)
     model = fit_bisecting(points)
     centers = [c.tolist() for c in model.clusterCenters()]
+    write_report(spark, "census_bisecting_kmeans", {"k": model.summary.k, "centers": centers})
     return _assign(points, centers).select("record_id", "cluster")
 
 

@@ -4,6 +4,7 @@ height, weight and shoe size, compared by accuracy on the rows they were fitted
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from sparkmill.functions.columns import md5_bucket
 from sparkmill.operators import bayes, kernel, knn, perceptron
 from sparkmill.sources.tables import read_measurements
+from sparkmill.workspace import run_dir, write_report
 
 FEATURES = ["height_cm", "weight_kg", "shoe_size"]
 POSITIVE = "male"
@@ -75,7 +77,10 @@ def gaussian_nb_scores(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def measurements_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
-    params, _ = gaussian_nb_scores(measurement_rows(spark, data_dir))
+    """Fitted parameters; every row's prediction is written as a side output."""
+    params, scored = gaussian_nb_scores(measurement_rows(spark, data_dir))
+    scored.select("sample_id", "label", "prediction").write.parquet(
+        os.path.join(run_dir(spark, "measurements_gaussian_nb"), "predictions"))
     return params
 
 
@@ -184,7 +189,13 @@ def measurements_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates fall back to exact search."""
     train, test = split_measurements(measurement_rows(spark, data_dir))
     out = knn.knn_classify(train, test, "sample_id", "label", FEATURES, k=5, approximate=True)
-    return out.select("sample_id", "label", "prediction")
+    out = out.select("sample_id", "label", "prediction")
+    exact = knn.knn_classify(train, test, "sample_id", "label", FEATURES, k=5).select(
+        "sample_id", F.col("prediction").alias("exact_prediction"))
+    agree = out.join(exact, "sample_id").agg(
+        F.avg((F.col("prediction") == F.col("exact_prediction")).cast("double"))).first()[0]
+    write_report(spark, "measurements_knn_approx", {"agreement_with_exact": agree})
+    return out
 
 
 def knn_agreement(spark: SparkSession, data_dir: str) -> float:
@@ -213,9 +224,14 @@ def measurements_classifier_comparison(spark: SparkSession, data_dir: str) -> Da
             "gaussian_nb": nb,
         }
         accs = []
+        predictions = None
         for name, out in scored.items():
+            out = out.select("sample_id", "label", "prediction").persist()
             acc = out.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
             accs.append((name, acc if acc is not None else math.nan))
+            tagged = out.withColumn("model", F.lit(name))
+            predictions = tagged if predictions is None else predictions.unionByName(tagged)
+        predictions.write.parquet(os.path.join(run_dir(spark, "measurements_classifier_comparison"), "predictions"))
     finally:
         df.unpersist()
     accs.sort(key=lambda r: (-r[1], r[0]))

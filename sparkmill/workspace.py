@@ -52,3 +52,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared folder so later stages and retries start from it."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_report(spark: SparkSession, name: str, report: dict, folder: str | None = None) -> str:
+    """Log a job's report (metrics, model sizes) and write it as one JSON line.
+
+    The report goes to ``folder`` or to a new run folder in the shared
+    checkpoint folder; the path is returned.
+    """
+    import json
+    import logging
+
+    text = json.dumps(report, default=float, sort_keys=True)
+    logging.getLogger("sparkmill").info("%s: %s", name, text)
+    path = folder or os.path.join(run_dir(spark, name), "report")
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+    return path
