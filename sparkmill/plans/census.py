@@ -435,3 +435,50 @@ SELECT sums.class::DOUBLE AS class, sums.feature,
        ln((sums.s + 1.0) / (tot.total + (SELECT d FROM d)))::DOUBLE AS log_theta
 FROM sums JOIN cls USING (class) JOIN tot USING (class)
 """
+
+ONE_HOT_SQL = f"""
+WITH clean AS ({CLEAN_CENSUS_SQL}),
+idx AS (SELECT value, code FROM ({CATEGORY_INDEX_SQL}) WHERE column_name = 'workclass'),
+n AS (SELECT count(*) AS n FROM idx)
+SELECT c.record_id,
+       CASE WHEN (SELECT n FROM n) <= 1 THEN []::DOUBLE[]
+            ELSE list_transform(range((SELECT n FROM n) - 1),
+                                lambda i: CASE WHEN i = idx.code THEN 1.0 ELSE 0.0 END)::DOUBLE[] END AS workclass_vec
+FROM clean c LEFT JOIN idx ON idx.value = c.workclass
+"""
+
+FEATURE_VECTORS_SQL = f"""
+WITH clean AS ({CLEAN_CENSUS_SQL}),
+s AS (SELECT *, CASE WHEN {_BUCKET} < 7000 THEN 'train' ELSE 'test' END AS split FROM clean),
+wc AS (SELECT workclass AS value, (row_number() OVER (ORDER BY count(*) DESC, workclass) - 1) AS code
+       FROM s WHERE split = 'train' AND workclass IS NOT NULL GROUP BY workclass),
+n AS (SELECT count(*) AS n FROM wc)
+SELECT s.record_id, s.split, s.label,
+       list_concat(
+         CASE WHEN (SELECT n FROM n) <= 1 THEN []::DOUBLE[]
+              ELSE list_transform(range((SELECT n FROM n) - 1),
+                                  lambda i: CASE WHEN i = wc.code THEN 1.0 ELSE 0.0 END)::DOUBLE[] END,
+         [s.age::DOUBLE, s.hours_per_week::DOUBLE]) AS features
+FROM s LEFT JOIN wc ON wc.value = s.workclass
+"""
+
+NAIVE_BAYES_SCORES_SQL = f"""
+WITH params AS ({NAIVE_BAYES_PARAMS_SQL}),
+clean AS ({CLEAN_CENSUS_SQL}),
+test AS (SELECT * FROM clean WHERE {_BUCKET} >= 7000),
+cls AS (SELECT class, any_value(log_prior) AS prior,
+               max(log_theta) FILTER (WHERE feature = 'age') AS t_age,
+               max(log_theta) FILTER (WHERE feature = 'hours_per_week') AS t_hours
+        FROM params GROUP BY class),
+scores AS (
+  SELECT t.record_id, t.label, c.class,
+         c.prior + coalesce(p.log_theta, 0) + c.t_age * t.age + c.t_hours * t.hours_per_week AS score
+  FROM test t CROSS JOIN cls c
+  LEFT JOIN params p ON p.class = c.class AND p.feature = 'workclass=' || t.workclass),
+w AS (SELECT record_id, label,
+             max(score) FILTER (WHERE class = 0.0) AS s0, max(score) FILTER (WHERE class = 1.0) AS s1
+      FROM scores GROUP BY record_id, label)
+SELECT record_id, label, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END::DOUBLE AS prediction,
+       (1.0 / (1.0 + exp(s0 - s1)))::DOUBLE AS probability
+FROM w
+"""

@@ -19,6 +19,9 @@ CASES = [
     (census.census_feature_auc, census.FEATURE_AUC_SQL),
     (census.census_vector_index, census.VECTOR_INDEX_SQL),
     (census_models.census_naive_bayes_params, census.NAIVE_BAYES_PARAMS_SQL),
+    (census.census_one_hot, census.ONE_HOT_SQL),
+    (census.census_feature_vectors, census.FEATURE_VECTORS_SQL),
+    (census_models.census_income_naive_bayes, census.NAIVE_BAYES_SCORES_SQL),
 ]
 
 
@@ -29,3 +32,22 @@ def test_matches_duckdb(spark, data_root, query, sql, which):
 
     folder = os.path.join(data_root, which)
     assert_same(query(spark, folder), duck(folder), sql)
+
+
+def test_quantiles_are_column_values_within_rank_error(spark, sf001):
+    rows = census.census_numeric_quantiles(spark, sf001).collect()
+    clean = census.clean_rows(spark, sf001).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r["feature"], []).append(r)
+    for feature, qs in by.items():
+        values = sorted(float(c[feature]) for c in clean if c[feature] is not None)
+        n = len(values)
+        qs.sort(key=lambda r: r["p"])
+        assert all(a["value"] <= b["value"] for a, b in zip(qs, qs[1:]))
+        for q in qs:
+            assert q["value"] in set(values)
+            lo = sum(v < q["value"] for v in values)
+            hi = sum(v <= q["value"] for v in values)
+            target = q["p"] * n
+            assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
