@@ -54,3 +54,20 @@ def squared_distance(point, center) -> "F.Column":
     """Squared Euclidean distance between two equal-length array columns."""
     diffs = F.zip_with(point, center, lambda a, b: (a - b) * (a - b))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+
+
+def wssse(df: DataFrame, centers: list[list[float]], features: str = "features") -> float:
+    """Sum over rows of the squared distance to the nearest of ``centers``.
+
+    ``features`` may be an ML vector or an array column; the centres are a
+    handful of numbers applied as literals.
+    """
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.ml.functions import vector_to_array
+
+    col = F.col(features)
+    if isinstance(df.schema[features].dataType, VectorUDT):
+        col = vector_to_array(col)
+    dists = [squared_distance(col, F.array(*[F.lit(float(v)) for v in c])) for c in centers]
+    nearest = F.least(*dists) if len(dists) > 1 else dists[0]
+    return df.agg(F.sum(nearest)).first()[0] or 0.0
