@@ -117,3 +117,26 @@ def test_synonyms_exact_and_approx(spark, sf001):
     html = s.nearest_words(vecs, "html").collect()
     if "html" in idx:
         assert [x["word"] for x in html] == [got[("html", k)][0] for k in range(1, 6)]
+
+
+def test_warp_separates_planted_groups(spark):
+    # made-up interactions: users 0-19 like items 0-9, users 20-39 like items 10-19
+    import random
+
+    from sparkmill.operators.warp import fit_warp
+    from sparkmill.plans.ratings import warp_scores
+
+    rnd = random.Random(9)
+    rows = [(u, i) for u in range(40) for i in range(20) if (u < 20) == (i < 10) and rnd.random() < 0.7]
+    train = spark.createDataFrame(rows, "user_id long, item_id long")
+    users, items = fit_warp(train, rank=4, epochs=15, learning_rate=0.05)
+    scores = warp_scores(users, items, list(range(40))).collect()
+    by_user = {}
+    for x in scores:
+        by_user.setdefault(x["user_id"], []).append(x)
+    good = 0
+    for u, lst in by_user.items():
+        inside = [x["score"] for x in lst if (u < 20) == (x["item_id"] < 10)]
+        outside = [x["score"] for x in lst if (u < 20) != (x["item_id"] < 10)]
+        good += sum(a > b for a in inside for b in outside) / (len(inside) * len(outside))
+    assert good / len(by_user) > 0.9
