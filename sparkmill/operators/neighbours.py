@@ -6,6 +6,10 @@ only the k best per query leave the task, so no pair table is ever built.
 The approximate mode first ranks candidates on a random low-dimensional
 projection (Johnson-Lindenstrauss) and re-ranks a few candidates per query
 exactly, trading recall for fewer multiply-adds.
+
+A vocabulary larger than the broadcast bound is searched exactly by the
+blocked operator instead, which shuffles blocks of both sides to each other
+and never holds the whole matrix in one place.
 """
 
 from __future__ import annotations
@@ -17,7 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_VALUES = 200_000_000
+from sparkmill.operators.blocks import blocked_top_k
+
+# largest vocabulary matrix (rows x dimensions) broadcast to every executor: 160 MB of doubles
+MAX_BROADCAST_VALUES = 20_000_000
 
 
 def _matrix(vectors: DataFrame, key: str, vec: str):
@@ -35,17 +42,21 @@ def _normalise(mat: np.ndarray) -> np.ndarray:
 
 def cosine_top_k(vectors: DataFrame, key: str = "word", vec: str = "vector", k: int = 5,
                  approximate: bool = False, projected_dims: int = 32, candidates: int = 40,
-                 seed: int = 11) -> DataFrame:
+                 seed: int = 11, max_broadcast_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
     """``key, rank, neighbour, similarity`` for the k most cosine-similar other rows.
 
-    Ties are broken by neighbour key. The vocabulary matrix must fit in memory
-    on every executor; its size is checked before it is broadcast.
+    Ties are broken by neighbour key. A vocabulary matrix within
+    ``max_broadcast_values`` is broadcast; a larger one goes to the exact
+    blocked search (which ignores ``approximate``).
     """
     spark = vectors.sparkSession
     count = vectors.count()
     width = len(vectors.select(vec).first()[0]) if count else 0
-    if count * width > MAX_BROADCAST_VALUES:
-        raise ValueError("vocabulary matrix too large to broadcast; reduce the vocabulary")
+    if count * width > max_broadcast_values:
+        self_pairs = vectors.select(F.col(key), F.col(key).alias("neighbour"))
+        found = blocked_top_k(vectors, vectors.withColumnRenamed(key, "neighbour"), k, query_key=key,
+                              cand_key="neighbour", query_vec=vec, cand_vec=vec, exclude=self_pairs, cosine=True)
+        return found.withColumnRenamed("score", "similarity")
     keys, mat = _matrix(vectors, key, vec)
     unit = _normalise(mat)
     order = np.argsort(np.array(keys, dtype=object), kind="stable")
