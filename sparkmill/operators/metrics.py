@@ -71,3 +71,32 @@ def wssse(df: DataFrame, centers: list[list[float]], features: str = "features")
     dists = [squared_distance(col, F.array(*[F.lit(float(v)) for v in c])) for c in centers]
     nearest = F.least(*dists) if len(dists) > 1 else dists[0]
     return df.agg(F.sum(nearest)).first()[0] or 0.0
+
+
+def reliability(scored: DataFrame, probability: str = "probability", label: str = "label",
+                bins: int = 10) -> DataFrame:
+    """Reliability table of a two-class probability: one row per equal-width bin.
+
+    ``bin`` (0-based), ``p_low``, ``p_high``, ``rows``, ``mean_probability``,
+    ``observed_rate`` (share of label 1) and ``gap`` (observed minus
+    predicted); ``calibration_error`` repeats on every row the row-weighted
+    mean of ``|gap|`` over the bins (the expected calibration error).
+    Probability 1 falls in the top bin; rows with a null probability or label
+    are left out. One partial aggregation, so only ``bins`` rows are shuffled
+    per task.
+    """
+    from pyspark.sql import Window
+
+    p = F.col(probability).cast("double")
+    b = F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    per_bin = (scored.where(p.isNotNull() & F.col(label).isNotNull())
+                     .groupBy(b.alias("bin"))
+                     .agg(F.count(F.lit(1)).alias("rows"), F.avg(p).alias("mean_probability"),
+                          F.avg((F.col(label) == 1.0).cast("double")).alias("observed_rate")))
+    everything = Window.partitionBy()
+    gap = F.col("observed_rate") - F.col("mean_probability")
+    return per_bin.select(
+        "bin", (F.col("bin") / F.lit(float(bins))).alias("p_low"), ((F.col("bin") + 1) / F.lit(float(bins))).alias("p_high"),
+        "rows", "mean_probability", "observed_rate", gap.alias("gap"),
+        (F.sum(F.abs(gap) * F.col("rows")).over(everything) / F.sum("rows").over(everything))
+        .alias("calibration_error"))

@@ -390,6 +390,34 @@ def census_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
         table, "model string, test_rows bigint, accuracy double, auc double, rank int, is_best boolean")
 
 
+def census_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of the high-income probability of four income classifiers on the
+    same split: per probability decile, predicted mean against observed rate.
+
+    A well calibrated model has ``observed_rate`` close to ``mean_probability``
+    in every bin; ``calibration_error`` summarises the gaps per model.
+    """
+    clean = clean_rows(spark, data_dir).persist()
+    outputs = [
+        logistic_output(fit_logistic(spark, data_dir, clean=clean)),
+        _binary_output(fit_tree(spark, data_dir, clean=clean).scored(), _class1()),
+        _binary_output(fit_boosted(spark, data_dir, clean=clean).scored(), _class1()),
+        naive_bayes_output(fit_naive_bayes(spark, data_dir, clean=clean)),
+    ]
+    names = ["census_income_logistic", "census_income_tree", "census_income_boosted", "census_income_naive_bayes"]
+    tables = [metrics.reliability(out, bins=bins).withColumn("model", F.lit(name))
+              for name, out in zip(names, outputs)]
+    table = tables[0]
+    for t in tables[1:]:
+        table = table.unionByName(t)
+    # the four small tables are computed here, before the shared cache is released
+    path = os.path.join(run_dir(spark, "census_calibration"), "reliability")
+    table.select("model", "bin", "p_low", "p_high", "rows", "mean_probability", "observed_rate", "gap",
+                 "calibration_error").write.parquet(path)
+    clean.unpersist()
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------ clustering
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:

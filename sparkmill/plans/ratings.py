@@ -218,17 +218,50 @@ def ranking_quality(recs: DataFrame, test: DataFrame, users: DataFrame, k: int =
                         F.avg(F.col("hits") / F.col("n_test")).alias("recall_at_10"))
 
 
-def recommendation_eval(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Precision and recall at 10 of the model and of a most-popular baseline."""
-    split, train, recs = top_recommendations(spark, data_dir, k)
+def _eval_users(split: DataFrame, train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Held-out positives, and the users that have both test and training positives."""
     test = split.where(F.col("split") == "test").select("user_id", "item_id")
     users = (test.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_test"))
                  .join(train.select("user_id").distinct(), "user_id", "left_semi")).persist()
+    return test, users
+
+
+def _eval_table(methods: dict[str, DataFrame], test: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    parts = [ranking_quality(recs.select("user_id", "item_id"), test, users, k).withColumn("method", F.lit(name))
+             for name, recs in methods.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("method", F.col("users").cast("bigint"), "precision_at_10", "recall_at_10")
+
+
+def recommendation_eval(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Precision and recall at 10 of the model and of a most-popular baseline."""
+    split, train, recs = top_recommendations(spark, data_dir, k)
+    test, users = _eval_users(split, train)
+    pop = recommend.popular_unseen(train, users.select("user_id"), k=k)
+    return _eval_table({"model": recs, "popularity": pop}, test, users, k)
+
+
+def warp_top_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, wanted: DataFrame,
+                    k: int = 10) -> DataFrame:
+    """Top ``k`` unseen items of a WARP model: the item bias rides as one more factor slot."""
+    user_factors = users.select("user_id", F.concat("factors", F.array(F.lit(1.0))).alias("features"))
+    item_factors = items.select("item_id", F.concat("factors", F.array("bias")).alias("features"))
+    return recommend.top_unseen_factors(user_factors, item_factors, seen, wanted, k)
+
+
+def warp_eval(spark: SparkSession, data_dir: str, k: int = 10, epochs: int = 30) -> DataFrame:
+    """Precision and recall at 10 of the ranking-loss (WARP) model, of ALS and of the
+    popularity baseline, all on the same keyed split and the same evaluated users."""
+    from sparkmill.operators.warp import fit_warp
+
+    split, train, recs = top_recommendations(spark, data_dir, k)
+    test, users = _eval_users(split, train)
+    warp_users, warp_items = fit_warp(train, epochs=epochs)
+    warp = warp_top_unseen(warp_users, warp_items, train, users.select("user_id"), k)
     pop = recommend.popular_unseen(train, users.select("user_id"), k=k)
-    model_q = ranking_quality(recs.select("user_id", "item_id"), test, users, k).withColumn("method", F.lit("model"))
-    pop_q = ranking_quality(pop.select("user_id", "item_id"), test, users, k).withColumn("method", F.lit("popularity"))
-    return model_q.unionByName(pop_q).select("method", F.col("users").cast("bigint"),
-                                             "precision_at_10", "recall_at_10")
+    return _eval_table({"warp": warp, "als": recs, "popularity": pop}, test, users, k)
 
 
 def item_popularity(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
