@@ -100,3 +100,33 @@ def reliability(scored: DataFrame, probability: str = "probability", label: str
         "rows", "mean_probability", "observed_rate", gap.alias("gap"),
         (F.sum(F.abs(gap) * F.col("rows")).over(everything) / F.sum("rows").over(everything))
         .alias("calibration_error"))
+
+
+def threshold_table(scored: DataFrame, thresholds: list[float], probability: str = "probability",
+                    label: str = "label") -> DataFrame:
+    """Precision, recall and F1 of ``probability > t`` as the positive call, per threshold.
+
+    ``threshold, predicted_positive, true_positive, actual_positive, precision,
+    recall, f1``. Every threshold's counts are sums in one partial aggregation
+    (no row is repeated per threshold); the few result rows are then unpacked.
+    Precision is null when nothing is called positive, recall when no label is
+    1, F1 when either is null or both are 0. Rows with a null probability or
+    label are left out.
+    """
+    p = F.col(probability).cast("double")
+    pos = F.col(label) == 1.0
+    data = scored.where(p.isNotNull() & F.col(label).isNotNull())
+    sums = [F.sum(pos.cast("long")).alias("actual")]
+    for n, t in enumerate(thresholds):
+        called = p > F.lit(float(t))
+        sums += [F.sum(called.cast("long")).alias(f"c{n}"), F.sum((called & pos).cast("long")).alias(f"t{n}")]
+    per = F.array(*[F.struct(F.lit(float(t)).alias("threshold"), F.coalesce(F.col(f"c{n}"), F.lit(0)).alias("pp"),
+                             F.coalesce(F.col(f"t{n}"), F.lit(0)).alias("tp"))
+                    for n, t in enumerate(thresholds)])
+    table = data.agg(*sums).select(F.coalesce("actual", F.lit(0)).alias("ap"), F.inline(per))
+    precision = F.when(F.col("pp") > 0, F.col("tp") / F.col("pp"))
+    recall = F.when(F.col("ap") > 0, F.col("tp") / F.col("ap"))
+    f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall))
+    return table.select("threshold", F.col("pp").alias("predicted_positive"), F.col("tp").alias("true_positive"),
+                        F.col("ap").alias("actual_positive"), precision.alias("precision"), recall.alias("recall"),
+                        f1.alias("f1"))

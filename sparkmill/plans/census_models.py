@@ -418,6 +418,18 @@ def census_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Da
     return spark.read.parquet(path)
 
 
+def census_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the income logistic model when responses with a
+    high-income probability above t are called high income, for t = 0.1 .. 0.9 on
+    the held-out side: the table for choosing an operating point."""
+    from sparkmill.sources.tables import table_path
+
+    out_dir = run_dir(spark, "census_threshold_sweep")
+    train_income_model(spark, table_path(data_dir, "census"), out_dir)
+    scored = spark.read.parquet(os.path.join(out_dir, "scored_test"))
+    return metrics.threshold_table(scored, [round(0.1 * n, 1) for n in range(1, 10)])
+
+
 # ------------------------------------------------------------ clustering
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,16 +523,20 @@ def train_income_model(spark: SparkSession, source: str, out_dir: str, seed: int
     from sparkmill.sources.tables import CENSUS_SCHEMA
 
     raw = spark.read.schema(CENSUS_SCHEMA).parquet(source)
-    rows = split_rows(clean_census(raw), seed=seed)
+    # the cleaned, de-duplicated rows feed the dictionary fits, the model fit and the
+    # scoring; they are computed once and kept (memory, then disk) for the job
+    rows = split_rows(clean_census(raw), seed=seed).persist()
     train, test = _train_test(rows)
     prep = fit_set_a(train)
     model = LogisticRegression(maxIter=10, regParam=0.0, family="binomial").fit(prep.transform(train))
     run = ModelRun("census_income_logistic", prep, model, test, train)
-    out = logistic_output(run)
     prep.save(os.path.join(out_dir, "preparation"))
     model.save(os.path.join(out_dir, "model"))
-    out.write.mode("errorifexists").parquet(os.path.join(out_dir, "scored_test"))
-    report = classification_report(run, out)
+    scored_path = os.path.join(out_dir, "scored_test")
+    logistic_output(run).write.mode("errorifexists").parquet(scored_path)
+    rows.unpersist()
+    # metrics read the written scores instead of scoring a second time
+    report = classification_report(run, spark.read.parquet(scored_path))
     spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1) \
         .write.mode("errorifexists").text(os.path.join(out_dir, "report"))
     return report

@@ -53,3 +53,33 @@ def test_warp_top_unseen_includes_bias(spark):
         scores = sorted(((-(vec @ f + b), i) for i, (f, b) in it.items() if (user, i) != (2, 4)))[:2]
         for rank, (neg, item) in enumerate(scores, start=1):
             assert rows[(user, rank)] == (item, pytest.approx(-neg))
+
+
+def test_threshold_table_matches_brute_force(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.random(), float(rnd.random() < 0.3)) for _ in range(200)]
+    rows += [(0.5, 1.0), (0.5, 0.0), (None, 1.0), (0.9, None)]
+    df = spark.createDataFrame(rows, "probability double, label double")
+    cuts = [0.1, 0.5, 0.95, 1.0]
+    got = {r["threshold"]: r for r in metrics.threshold_table(df, cuts).collect()}
+    data = [(p, y) for p, y in rows if p is not None and y is not None]
+    actual = sum(1 for _, y in data if y == 1.0)
+    for t in cuts:
+        pp = sum(1 for p, _ in data if p > t)
+        tp = sum(1 for p, y in data if p > t and y == 1.0)
+        r = got[t]
+        assert (r["predicted_positive"], r["true_positive"], r["actual_positive"]) == (pp, tp, actual)
+        prec = tp / pp if pp else None
+        rec = tp / actual if actual else None
+        assert r["precision"] == (pytest.approx(prec) if prec is not None else None)
+        assert r["recall"] == pytest.approx(rec)
+        if prec and rec:
+            assert r["f1"] == pytest.approx(2 * prec * rec / (prec + rec))
+        else:
+            assert r["f1"] is None
+
+
+def test_threshold_table_on_no_rows(spark):
+    df = spark.createDataFrame([], "probability double, label double")
+    rows = metrics.threshold_table(df, [0.5]).collect()
+    assert [(r["threshold"], r["predicted_positive"], r["precision"]) for r in rows] == [(0.5, 0, None)]
