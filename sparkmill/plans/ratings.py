@@ -243,6 +243,36 @@ def recommendation_eval(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return _eval_table({"model": recs, "popularity": pop}, test, users, k)
 
 
+def recommendation_grid(spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = (5, 10, 20),
+                        reg_params: tuple[float, ...] = (0.01, 0.1), k: int = 10) -> DataFrame:
+    """Precision and recall at 10 of implicit ALS for every pair of factor rank and
+    regularisation, on one keyed split and one set of evaluated users; the best
+    pair by precision (then recall, then the smaller rank) is flagged."""
+    split = split_rows(spark, data_dir).persist()
+    train = train_positives(split).persist()
+    recommend.ensure_int_ids(train)
+    test, users = _eval_users(split, train)
+    parts = []
+    for rank in ranks:
+        for reg in reg_params:
+            model = recommend.fit_als(train, rank=rank, reg=reg)
+            recs = recommend.top_unseen(model, train, users.select("user_id"), k=k)
+            parts.append(ranking_quality(recs.select("user_id", "item_id"), test, users, k)
+                         .select(F.lit(rank).alias("factor_rank"), F.lit(float(reg)).alias("reg_param"), "*"))
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    best = Window.orderBy(F.col("precision_at_10").desc(), F.col("recall_at_10").desc(), "factor_rank", "reg_param")
+    table = table.select("factor_rank", "reg_param", F.col("users").cast("bigint"), "precision_at_10",
+                         "recall_at_10", (F.row_number().over(best) == 1).alias("is_best"))
+    # the grid is written before the cached split is released
+    path = os.path.join(run_dir(spark, "recommendation_grid"), "grid")
+    table.write.parquet(path)
+    for cached in (users, train, split):
+        cached.unpersist()
+    return spark.read.parquet(path)
+
+
 def warp_top_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, wanted: DataFrame,
                     k: int = 10) -> DataFrame:
     """Top ``k`` unseen items of a WARP model: the item bias rides as one more factor slot."""

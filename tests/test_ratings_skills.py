@@ -140,3 +140,12 @@ def test_warp_separates_planted_groups(spark):
         outside = [x["score"] for x in lst if (u < 20) != (x["item_id"] < 10)]
         good += sum(a > b for a in inside for b in outside) / (len(inside) * len(outside))
     assert good / len(by_user) > 0.9
+
+
+def test_grid_cell_equals_default_model_eval(spark, sf001):
+    grid = r.recommendation_grid(spark, sf001, ranks=(10,), reg_params=(0.01,)).collect()
+    model = [x for x in r.recommendation_eval(spark, sf001).collect() if x["method"] == "model"][0]
+    assert len(grid) == 1 and grid[0]["is_best"]
+    assert grid[0]["users"] == model["users"]
+    assert grid[0]["precision_at_10"] == pytest.approx(model["precision_at_10"])
+    assert grid[0]["recall_at_10"] == pytest.approx(model["recall_at_10"])
