@@ -149,3 +149,35 @@ def test_grid_cell_equals_default_model_eval(spark, sf001):
     assert grid[0]["users"] == model["users"]
     assert grid[0]["precision_at_10"] == pytest.approx(model["precision_at_10"])
     assert grid[0]["recall_at_10"] == pytest.approx(model["recall_at_10"])
+
+
+def test_popularity_baseline_salted_equals_broadcast(spark):
+    # made-up interactions: a heavy user, popularity ties and users who saw everything popular
+    import random
+
+    rnd = random.Random(6)
+    rows = {(u, i) for u in range(60) for i in range(40) if rnd.random() < 0.5 / (1 + i % 7)}
+    rows |= {(0, i) for i in range(35)}
+    train = spark.createDataFrame(sorted(rows), "user_id long, item_id long")
+    users = train.select("user_id").distinct()
+    a = {(x["user_id"], x["rank"]): (x["item_id"], x["likes"])
+         for x in recommend.popular_unseen(train, users, k=5, base=2).collect()}
+    b = {(x["user_id"], x["rank"]): (x["item_id"], x["likes"])
+         for x in recommend.popular_unseen(train, users, k=5, base=2, users_per_group=7,
+                                           max_broadcast_rows=0).collect()}
+    assert a == b
+    likes = {}
+    for _, i in rows:
+        likes[i] = likes.get(i, 0) + 1
+    order = sorted(likes, key=lambda i: (-likes[i], i))
+    for u in {u for u, _ in rows}:
+        want = [i for i in order if (u, i) not in rows][:5]
+        assert [a[(u, n + 1)][0] for n in range(len(want))] == want
+
+
+def test_global_rank_is_a_total_order(spark):
+    df = spark.range(0, 5000).select((F.col("id") % 37).alias("g"), F.col("id")).repartition(7)
+    got = recommend.global_rank(df, [F.col("g").desc(), F.col("id")], "pos").collect()
+    want = sorted(((r["g"], r["id"]) for r in got), key=lambda t: (-t[0], t[1]))
+    assert [(r["g"], r["id"]) for r in sorted(got, key=lambda r: r["pos"])] == want
+    assert sorted(r["pos"] for r in got) == list(range(1, 5001))
