@@ -181,3 +181,31 @@ def test_global_rank_is_a_total_order(spark):
     want = sorted(((r["g"], r["id"]) for r in got), key=lambda t: (-t[0], t[1]))
     assert [(r["g"], r["id"]) for r in sorted(got, key=lambda r: r["pos"])] == want
     assert sorted(r["pos"] for r in got) == list(range(1, 5001))
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_blocked_warp_separates_planted_groups(spark, blocks):
+    # made-up interactions: users 0-19 like items 0-9, users 20-39 like items 10-19
+    import random
+
+    from sparkmill.operators.warp import fit_warp, fit_warp_blocked
+    from sparkmill.plans.ratings import warp_scores
+
+    rnd = random.Random(9)
+    rows = [(u, i) for u in range(40) for i in range(20) if (u < 20) == (i < 10) and rnd.random() < 0.7]
+    train = spark.createDataFrame(rows, "user_id long, item_id long")
+    if blocks == 1:
+        users, items = fit_warp(train, rank=4, epochs=15, learning_rate=0.05, max_item_values=0)
+    else:
+        users, items = fit_warp_blocked(train, rank=4, epochs=15, learning_rate=0.05, blocks=blocks)
+    assert items.count() == 20 and users.count() == 40
+    scores = warp_scores(users, items, list(range(40))).collect()
+    by_user = {}
+    for x in scores:
+        by_user.setdefault(x["user_id"], []).append(x)
+    good = 0
+    for u, lst in by_user.items():
+        inside = [x["score"] for x in lst if (u < 20) == (x["item_id"] < 10)]
+        outside = [x["score"] for x in lst if (u < 20) != (x["item_id"] < 10)]
+        good += sum(a > b for a in inside for b in outside) / (len(inside) * len(outside))
+    assert good / len(by_user) > 0.9
