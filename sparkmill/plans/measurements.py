@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkmill.functions.columns import md5_bucket
 from sparkmill.operators import bayes, kernel, knn, perceptron
 from sparkmill.sources.tables import read_measurements
-from sparkmill.workspace import run_dir, write_report
+from sparkmill.workspace import run_dir
 
 FEATURES = ["height_cm", "weight_kg", "shoe_size"]
 POSITIVE = "male"
@@ -186,16 +186,11 @@ def measurements_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurements_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest neighbours from one round of grid candidates; rows with too few
-    candidates fall back to exact search."""
+    candidates fall back to exact search. No exact search runs for the other
+    rows; ``knn_agreement`` measures the agreement with exact search when wanted."""
     train, test = split_measurements(measurement_rows(spark, data_dir))
     out = knn.knn_classify(train, test, "sample_id", "label", FEATURES, k=5, approximate=True)
-    out = out.select("sample_id", "label", "prediction")
-    exact = knn.knn_classify(train, test, "sample_id", "label", FEATURES, k=5).select(
-        "sample_id", F.col("prediction").alias("exact_prediction"))
-    agree = out.join(exact, "sample_id").agg(
-        F.avg((F.col("prediction") == F.col("exact_prediction")).cast("double"))).first()[0]
-    write_report(spark, "measurements_knn_approx", {"agreement_with_exact": agree})
-    return out
+    return out.select("sample_id", "label", "prediction")
 
 
 def knn_agreement(spark: SparkSession, data_dir: str) -> float:
