@@ -208,6 +208,7 @@ def knn_scores(df: DataFrame) -> DataFrame:
 def measurements_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six classifiers fitted on all clean rows, ranked by accuracy on those rows."""
     df = measurement_rows(spark, data_dir).persist()
+    cached = []
     try:
         _, nb = gaussian_nb_scores(df)
         scored = {
@@ -222,12 +223,15 @@ def measurements_classifier_comparison(spark: SparkSession, data_dir: str) -> Da
         predictions = None
         for name, out in scored.items():
             out = out.select("sample_id", "label", "prediction").persist()
+            cached.append(out)
             acc = out.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
             accs.append((name, acc if acc is not None else math.nan))
             tagged = out.withColumn("model", F.lit(name))
             predictions = tagged if predictions is None else predictions.unionByName(tagged)
         predictions.write.parquet(os.path.join(run_dir(spark, "measurements_classifier_comparison"), "predictions"))
     finally:
+        for out in cached:
+            out.unpersist()
         df.unpersist()
     accs.sort(key=lambda r: (-r[1], r[0]))
     rows = [(name, acc, i + 1, i == 0) for i, (name, acc) in enumerate(accs)]

@@ -209,3 +209,25 @@ def test_blocked_warp_separates_planted_groups(spark, blocks):
         outside = [x["score"] for x in lst if (u < 20) != (x["item_id"] < 10)]
         good += sum(a > b for a in inside for b in outside) / (len(inside) * len(outside))
     assert good / len(by_user) > 0.9
+
+
+def test_warp_hot_item_step_stays_bounded_with_many_buckets(spark):
+    # made-up interactions: every user likes item 0 and one of items 1-9
+    import math
+
+    from sparkmill.operators.warp import MAX_SUMMED_DELTAS, fit_warp
+
+    rows = [(u, 0) for u in range(150)] + [(u, u % 9 + 1) for u in range(150)]
+    train = spark.createDataFrame(rows, "user_id long, item_id long")
+    lr = 0.05
+
+    def hot_bias(limit):
+        _, items = fit_warp(train, rank=4, epochs=1, learning_rate=lr, buckets=400, max_summed_deltas=limit)
+        return items.where("item_id = 0").first()["bias"]
+
+    summed, bounded = hot_bias(10 ** 9), hot_bias(MAX_SUMMED_DELTAS)
+    one_step = lr * math.log(9)
+    # unscaled, the hot item's step grows with the number of buckets that saw it
+    assert summed > 40 * one_step
+    # scaled, it is at most the limit times a mean bucket step (a bucket holds few positives)
+    assert 0 < bounded <= MAX_SUMMED_DELTAS * one_step * 2
