@@ -150,7 +150,6 @@ def train_positives(split: DataFrame) -> DataFrame:
 def fitted_recommender(spark: SparkSession, data_dir: str):
     split = split_rows(spark, data_dir).persist()
     train = train_positives(split)
-    recommend.ensure_int_ids(train)
     return split, train, recommend.fit_als(train)
 
 
@@ -250,7 +249,6 @@ def recommendation_grid(spark: SparkSession, data_dir: str, ranks: tuple[int, ..
     pair by precision (then recall, then the smaller rank) is flagged."""
     split = split_rows(spark, data_dir).persist()
     train = train_positives(split).persist()
-    recommend.ensure_int_ids(train)
     test, users = _eval_users(split, train)
     parts = []
     for rank in ranks:

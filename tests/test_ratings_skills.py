@@ -231,3 +231,25 @@ def test_warp_hot_item_step_stays_bounded_with_many_buckets(spark):
     assert summed > 40 * one_step
     # scaled, it is at most the limit times a mean bucket step (a bucket holds few positives)
     assert 0 < bounded <= MAX_SUMMED_DELTAS * one_step * 2
+
+
+def test_als_renumbers_ids_beyond_32_bits(spark):
+    # made-up interactions with ids above 2^40: users 0-19 like items 0-9, users 20-39 like items 10-19
+    import random
+
+    big = 2 ** 40
+    rnd = random.Random(4)
+    rows = [(big + u, big * 3 + i) for u in range(40) for i in range(20)
+            if (u < 20) == (i < 10) and rnd.random() < 0.7]
+    train = spark.createDataFrame(rows, "user_id long, item_id long")
+    model = recommend.fit_als(train, rank=4, max_iter=10, reg=0.01)
+    assert {x["id"] for x in model.userFactors.collect()} == {u for u, _ in rows}
+    assert {x["id"] for x in model.itemFactors.collect()} == {i for _, i in rows}
+    dense = recommend.dense_ids(train, "user_id").collect()
+    assert sorted(x["_dense"] for x in dense) == list(range(40))
+    assert all((x["user_id"] - big) == x["_dense"] for x in dense)
+    recs = recommend.top_unseen(model, train, train.select("user_id").distinct(), k=2).collect()
+    seen = set(rows)
+    assert recs and all((x["user_id"], x["item_id"]) not in seen for x in recs)
+    in_group = [((x["user_id"] - big) < 20) == ((x["item_id"] - 3 * big) < 10) for x in recs]
+    assert sum(in_group) / len(in_group) > 0.9
