@@ -11,7 +11,7 @@ from sparkmill.operators import links, sentiment
 from sparkmill.plans import posts as p
 
 
-def _reference_score(text, lex):
+def _score_by_hand(text, lex):
     if text is None:
         return None, None, 0
     ws = [w for w in re.split(r"[^\w]+|_", text.lower()) if w]
@@ -44,7 +44,7 @@ def test_sentiment_matches_direct_computation(spark, sf001):
     texts = {r["post_id"]: r["text"] for r in read_posts(spark, sf001).select("post_id", "text").collect()}
     assert set(got) == set(texts)
     for pid, text in texts.items():
-        pol, sub, n = _reference_score(text, lex)
+        pol, sub, n = _score_by_hand(text, lex)
         r = got[pid]
         assert r["matches"] == n
         if pol is None:
