@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkmill.functions.columns import md5_bucket
 from sparkmill.operators import bayes, kernel, knn, perceptron
 from sparkmill.sources.tables import read_measurements
-from sparkmill.workspace import run_dir
+from sparkmill.workspace import run_dir, shared_dir
 
 FEATURES = ["height_cm", "weight_kg", "shoe_size"]
 POSITIVE = "male"
@@ -116,8 +116,12 @@ def tree_scores(df: DataFrame) -> DataFrame:
     data = _vectors(_binary(df))
     distinct = data.agg(*[F.countDistinct(f).alias(f) for f in FEATURES]).first()
     bins = max(32, max(int(distinct[f]) for f in FEATURES) + 1)
+    # a depth-30 tree: cache each row's node id (checkpointed to the shared folder)
+    # instead of walking every row down the tree again at each level
+    shared_dir(df.sparkSession)
     model = DecisionTreeClassifier(labelCol="y", maxDepth=30, maxBins=bins, minInstancesPerNode=1,
-                                   minInfoGain=0.0, impurity="gini", seed=1).fit(data)
+                                   minInfoGain=0.0, impurity="gini", seed=1, cacheNodeIds=True,
+                                   checkpointInterval=10).fit(data)
     scored = model.transform(data).select("sample_id", "label", *FEATURES, "prediction")
     counts = df.groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*FEATURES).orderBy(F.col("n").desc(), F.col("label"))
