@@ -32,12 +32,14 @@ def resolve_chains(edges: DataFrame, node: str = "node", target: str = "target")
     step = 1
     unresolved = jump.where(~F.col("done")).count()
     while unresolved > 0:
+        # resolved rows never change, so only the unresolved ones are shuffled and
+        # joined; many rows ending at one hot root add nothing to later rounds
         nxt = jump.select(F.col("node").alias("n_node"), F.col("ptr").alias("n_ptr"), F.col("done").alias("n_done"))
-        jump = (jump.join(nxt, jump["ptr"] == nxt["n_node"], "left")
-                    .select("node",
-                            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("n_ptr")).alias("ptr"),
-                            (F.col("done") | F.coalesce(F.col("n_done"), F.lit(True))).alias("done")))
-        jump = cut_lineage(jump)
+        pending = jump.where(~F.col("done"))
+        moved = (pending.join(nxt, pending["ptr"] == nxt["n_node"], "left")
+                        .select("node", F.col("n_ptr").alias("ptr"),
+                                F.coalesce(F.col("n_done"), F.lit(True)).alias("done")))
+        jump = cut_lineage(jump.where(F.col("done")).unionByName(moved))
         step *= 2
         before = unresolved
         unresolved = jump.where(~F.col("done")).count()

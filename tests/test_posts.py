@@ -101,6 +101,23 @@ def test_chains_with_cycles_and_missing_targets(spark):
     assert got == _brute_roots(edges)
 
 
+def test_random_chains_with_a_hot_root(spark):
+    # made-up links: a third of the nodes repeat node 0 directly, the rest form random chains,
+    # cycles and links to missing nodes
+    import random
+
+    rnd = random.Random(12)
+    n = 900
+    edges = [(0, None)] + [(i, 0) for i in range(1, n // 3)]
+    for i in range(n // 3, n):
+        roll = rnd.random()
+        target = None if roll < 0.1 else (5000 + i if roll < 0.15 else rnd.randrange(1, n))
+        edges.append((i, target))
+    df = spark.createDataFrame(edges, "node long, target long")
+    got = {r["node"]: r["root"] for r in links.resolve_chains(df).collect()}
+    assert got == _brute_roots(edges)
+
+
 def test_canonical_on_table(spark, odd):
     from sparkmill.sources.tables import read_posts
 
