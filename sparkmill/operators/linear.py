@@ -20,6 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# most fitted lines (groups x penalties) broadcast to the residual pass
+MAX_BROADCAST_LINES = 1_000_000
+
 
 def line_coefficients(df: DataFrame, x: str, y: str, regs: Sequence[float] = (0.0,),
                       group_cols: Sequence[str] = ()) -> DataFrame:
@@ -46,8 +49,14 @@ def line_coefficients(df: DataFrame, x: str, y: str, regs: Sequence[float] = (0.
 
 
 def fit_lines(df: DataFrame, x: str, y: str, regs: Sequence[float] = (0.0,),
-              group_cols: Sequence[str] = ()) -> DataFrame:
-    """Coefficients plus training RMSE (null when the slope is null) per group and penalty."""
+              group_cols: Sequence[str] = (), max_broadcast_lines: int = MAX_BROADCAST_LINES) -> DataFrame:
+    """Coefficients plus training RMSE (null when the slope is null) per group and penalty.
+
+    With groups, the residual pass attaches each row's line by a join. Up to
+    ``max_broadcast_lines`` lines are broadcast, so the rows are not shuffled
+    for it and a group holding a third of them cannot skew a task; beyond
+    that the join shuffles, where AQE can split a skewed group's partition.
+    """
     group_cols = list(group_cols)
     coefs = line_coefficients(df, x, y, regs, group_cols)
     data = df.select(*group_cols, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
@@ -62,7 +71,9 @@ def fit_lines(df: DataFrame, x: str, y: str, regs: Sequence[float] = (0.0,),
                  err_row[f"e{i}"] if r["slope"] is not None else None) for i, r in enumerate(fitted)]
         return df.sparkSession.createDataFrame(
             rows, "reg_param double, rows bigint, intercept double, slope double, rmse double")
-    joined = data.join(coefs, group_cols, "inner")
+    coefs = coefs.persist()
+    lines = coefs.count()
+    joined = data.join(F.broadcast(coefs) if lines <= max_broadcast_lines else coefs, group_cols, "inner")
     sq = F.pow(F.col("intercept") + F.col("slope") * F.col("_x") - F.col("_y"), 2)
     errors = joined.groupBy(*group_cols, "reg_param").agg(F.sqrt(F.avg(sq)).alias("rmse"))
     return coefs.join(errors, group_cols + ["reg_param"], "left") \

@@ -73,3 +73,27 @@ def test_multinomial_naive_bayes_closed_form(spark):
     assert [math.exp(v) for v in m.pi.toArray()] == pytest.approx([0.6, 0.4])
     theta = [[math.exp(v) for v in row] for row in m.theta.toArray()]
     assert theta[0] == pytest.approx([2 / 3, 1 / 3]) and theta[1] == pytest.approx([0.2, 0.8])
+
+
+def test_grouped_lines_same_with_and_without_broadcast(spark):
+    # made-up points: group 0 holds a third of the rows, group 9 a single row
+    import random
+
+    rnd = random.Random(3)
+    rows = [(0, float(i), 2.0 * i + rnd.random()) for i in range(300)]
+    rows += [(g, float(i), -1.0 * i + g + rnd.random()) for g in range(1, 9) for i in range(75)]
+    rows += [(9, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "g int, x double, y double")
+
+    def table(limit):
+        out = fit_lines(df, "x", "y", [0.0, 1.0], group_cols=["g"], max_broadcast_lines=limit).collect()
+        return {(r["g"], r["reg_param"]): (r["rows"], r["intercept"], r["slope"], r["rmse"]) for r in out}
+
+    broadcast, shuffled = table(10 ** 6), table(0)
+    assert broadcast.keys() == shuffled.keys() and len(broadcast) == 20
+    for key, a in broadcast.items():
+        b = shuffled[key]
+        assert a[0] == b[0]
+        for u, v in zip(a[1:], b[1:]):
+            assert (u is None and v is None) or u == pytest.approx(v, rel=1e-12, abs=1e-12)
+    assert broadcast[(9, 0.0)][2] is None and broadcast[(9, 0.0)][3] is None
