@@ -172,6 +172,7 @@ def near_duplicates(docs: DataFrame, bits: int = 4, shingle: int = 4, key: str =
     linked = distinct.join(stars, distinct["simhash"] == stars["node"]).select("simhash", "first", "root")
     lowest = linked.groupBy("root").agg(F.min("first").alias("low"))
     groups = linked.join(lowest, "root").select(F.col("simhash").alias("_of"), "low")
-    names = distinct.join(groups, distinct["simhash"] == groups["_of"], "left").select(
-        "simhash", F.coalesce("low", "first").alias("component_id"))
+    # written out first, so that Spark can split the join below where many texts share a fingerprint
+    names = cut_lineage(distinct.join(groups, distinct["simhash"] == groups["_of"], "left").select(
+        "simhash", F.coalesce("low", "first").alias("component_id")))
     return prints.join(names, "simhash").select(key, "simhash", "component_id")
