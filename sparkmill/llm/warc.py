@@ -37,10 +37,12 @@ def train_dictionary(pages: DataFrame, html: str = "html", key: str = "page_id",
                      size: int = 1 << 15) -> bytes:
     """A compression dictionary from the first 16 KB of at most ``sample`` pages, chosen by a
     hash of their id. Empty if they are too few to train one."""
-    rows = (pages.where(F.length(html) > 0).select(F.xxhash64(key).alias("h"), F.substring(html, 1, 1 << 14).alias("s"))
-            .orderBy("h").limit(sample).collect())
+    rows = pages.where(F.length(html) > 0).select(F.xxhash64(key).alias("h"), F.substring(html, 1, 1 << 14).alias("s"))
+    # the hashes alone are ordered; only the chosen pages' text is sent
+    last = rows.select("h").orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    chosen = rows.where(F.col("h") <= F.lit(last)).limit(sample).collect()
     try:
-        return zstandard.train_dictionary(size, [r["s"].encode() for r in rows]).as_bytes()
+        return zstandard.train_dictionary(size, [r["s"].encode() for r in chosen]).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
