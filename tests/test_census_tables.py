@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from sparkmill.plans import census, census_models
 
 
