@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkmill.functions.columns import md5_bucket
 from sparkmill.operators import bayes, kernel, knn, perceptron
 from sparkmill.sources.tables import read_measurements
-from sparkmill.workspace import run_dir, shared_dir
+from sparkmill.workspace import cut_lineage, run_dir, shared_dir, write_report
 
 FEATURES = ["height_cm", "weight_kg", "shoe_size"]
 POSITIVE = "male"
@@ -45,6 +46,9 @@ def measurement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measurements_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows; the others are written beside them with the reason."""
+    quarantined_measurements(read_measurements(spark, data_dir)).write.parquet(
+        os.path.join(run_dir(spark, "measurements_clean"), "quarantine"))
     return measurement_rows(spark, data_dir)
 
 
@@ -103,42 +107,61 @@ def measurements_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_scores(measurement_rows(spark, data_dir))
 
 
-def tree_scores(df: DataFrame) -> DataFrame:
-    """Gini tree grown to purity, scored on its training rows.
-
-    Every distinct value of every feature is a split candidate. Spark's trees
-    stop at depth 30 or where no split gains; such leaves are finished by
-    splitting down to single feature points, which on the training rows means
-    each point's majority label (ties to the smaller label text).
-    """
-    from pyspark.sql import Window
-
-    data = _vectors(_binary(df))
-    distinct = data.agg(*[F.countDistinct(f).alias(f) for f in FEATURES]).first()
+def fit_tree(df: DataFrame) -> PipelineModel:
+    """Gini tree over the three measurements, with every distinct value of every feature a
+    split candidate, grown until its leaves are pure or no split gains, to Spark's limit of
+    30 levels. The saved model scores any rows that have the measurements."""
+    distinct = df.agg(*[F.countDistinct(f).alias(f) for f in FEATURES]).first()
     bins = max(32, max(int(distinct[f]) for f in FEATURES) + 1)
     # a depth-30 tree: cache each row's node id (checkpointed to the shared folder)
     # instead of walking every row down the tree again at each level
     shared_dir(df.sparkSession)
-    model = DecisionTreeClassifier(labelCol="y", maxDepth=30, maxBins=bins, minInstancesPerNode=1,
-                                   minInfoGain=0.0, impurity="gini", seed=1, cacheNodeIds=True,
-                                   checkpointInterval=10).fit(data)
-    scored = model.transform(data).select("sample_id", "label", *FEATURES, "prediction")
+    tree = DecisionTreeClassifier(labelCol="y", maxDepth=30, maxBins=bins, minInstancesPerNode=1, minInfoGain=0.0,
+                                  impurity="gini", seed=1, cacheNodeIds=True, checkpointInterval=10)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), tree]).fit(_binary(df))
+
+
+def point_labels(df: DataFrame) -> DataFrame:
+    """The label that most rows with the same three measurements carry (ties to the smaller
+    label): how a leaf that Spark's tree left mixed ends when it is split to the last."""
     counts = df.groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*FEATURES).orderBy(F.col("n").desc(), F.col("label"))
-    majority = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1") \
-        .select(*FEATURES, F.col("label").alias("majority"), F.col("n").alias("_top"))
-    ties = counts.groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("labels"))
-    leaf = _as_label(F.col("prediction") == 1.0)
-    out = scored.join(majority, FEATURES, "left").join(ties, FEATURES, "left")
-    # a pure point keeps the tree's own answer; mixed points take their majority label
-    pred = F.when(F.col("labels") > 1, F.col("majority")).otherwise(F.coalesce(F.col("majority"), leaf))
-    return out.select("sample_id", "label", pred.alias("prediction"))
+    best = F.min_by("label", F.struct(-F.col("n"), F.col("label")))
+    return counts.groupBy(*FEATURES).agg(best.alias("point_label"))
+
+
+def classify_with_tree(model: PipelineModel, points: DataFrame, df: DataFrame) -> DataFrame:
+    """Classify rows by their leaf. Only rows in a mixed leaf take the label of their own
+    point, where training rows had one."""
+    share = vector_to_array("probability")
+    scored = model.transform(df).select("sample_id", "label", *FEATURES, (F.array_max(share) == 1.0).alias("pure"),
+                                        _as_label(F.col("prediction") == 1.0).alias("leaf"))
+    chosen = F.when(F.col("pure"), F.col("leaf")).otherwise(F.coalesce("point_label", "leaf"))
+    return scored.join(points, FEATURES, "left").select("sample_id", "label", chosen.alias("prediction"), "pure")
+
+
+def tree_scores(df: DataFrame) -> DataFrame:
+    """The tree fitted to all rows, scored on them."""
+    return classify_with_tree(fit_tree(df), point_labels(df), df).drop("pure")
 
 
 def measurements_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_scores(measurement_rows(spark, data_dir))
 
 
+def measurements_tree_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the tree on the training rows, save it with their point labels, and classify the
+    test rows with what was saved. The test accuracy is reported."""
+    train, test = split_measurements(measurement_rows(spark, data_dir))
+    folder = run_dir(spark, "measurements_tree")
+    fit_tree(train).save(os.path.join(folder, "model"))
+    point_labels(train).write.parquet(os.path.join(folder, "points"))
+    model, points = PipelineModel.load(os.path.join(folder, "model")), spark.read.parquet(os.path.join(folder, "points"))
+    out = classify_with_tree(model, points, test).drop("pure")
+    accuracy = out.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    write_report(spark, "measurements_tree", {"test_accuracy": accuracy}, os.path.join(folder, "report"))
+    return out
+
+
 def perceptron_scores(df: DataFrame, passes: int = 10) -> DataFrame:
     data = _binary(df)
     w, b = perceptron.fit_batch_perceptron(data, "y", FEATURES, passes=passes)
@@ -188,20 +211,18 @@ def measurements_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("sample_id", "label", "prediction", "neighbour_ids")
 
 
-def measurements_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def measurements_knn_approx(spark: SparkSession, data_dir: str, checked: int = 500) -> DataFrame:
     """Five nearest neighbours from one round of grid candidates; rows with too few
-    candidates fall back to exact search. No exact search runs for the other
-    rows; ``knn_agreement`` measures the agreement with exact search when wanted."""
+    candidates fall back to exact search. Its agreement with exact search is measured on
+    ``checked`` test rows, chosen by a hash, and reported."""
     train, test = split_measurements(measurement_rows(spark, data_dir))
     out = knn.knn_classify(train, test, "sample_id", "label", FEATURES, k=5, approximate=True)
-    return out.select("sample_id", "label", "prediction")
-
-
-def knn_agreement(spark: SparkSession, data_dir: str) -> float:
-    """Share of test rows where approximate and exact search predict the same label."""
-    exact = measurements_knn(spark, data_dir).select("sample_id", F.col("prediction").alias("e"))
-    approx = measurements_knn_approx(spark, data_dir).select("sample_id", F.col("prediction").alias("a"))
-    return exact.join(approx, "sample_id").agg(F.avg((F.col("e") == F.col("a")).cast("double"))).first()[0]
+    out = cut_lineage(out.select("sample_id", "label", "prediction"))
+    some = test.orderBy(F.xxhash64("sample_id"), "sample_id").limit(checked)
+    exact = knn.knn_classify(train, some, "sample_id", "label", FEATURES, k=5).select("sample_id", F.col("prediction").alias("e"))
+    agreement = exact.join(out, "sample_id").agg(F.avg((F.col("e") == F.col("prediction")).cast("double"))).first()[0]
+    write_report(spark, "measurements_knn_approx", {"agreement": agreement, "rows": checked})
+    return out
 
 
 def knn_scores(df: DataFrame) -> DataFrame:

@@ -24,6 +24,23 @@ def test_tree_reaches_best_attainable_accuracy(spark, sf001):
     assert abs(_acc(tree) - best) < 1e-12
 
 
+def test_the_tree_itself_answers(spark, sf001):
+    clean = m.measurement_rows(spark, sf001)
+    model = m.fit_tree(clean)
+    assert model.stages[-1].depth > 3
+    scored = m.classify_with_tree(model, m.point_labels(clean).limit(0), clean)  # without any point's own label
+    assert _acc(scored) > _majority(clean) + 0.05
+    assert _acc(scored.where("pure")) == 1.0 and scored.where("pure").count() > 0
+
+
+def test_saved_tree_classifies_unseen_rows(spark, sf001):
+    _, test = m.split_measurements(m.measurement_rows(spark, sf001))
+    out = m.measurements_tree_new_rows(spark, sf001)
+    assert out.count() == test.count() and not out.where("prediction IS NULL").count()
+    if test.count() >= 1000:
+        assert _acc(out) >= _majority(test)
+
+
 def test_linear_models_beat_majority(spark, sf001):
     clean = m.measurement_rows(spark, sf001)
     base = _majority(clean)
