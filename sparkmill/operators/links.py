@@ -23,11 +23,11 @@ def resolve_chains(edges: DataFrame, node: str = "node", target: str = "target")
     e = edges.select(F.col(node).alias("node"), F.col(target).alias("target")).persist()
     # ptr: current jump target; done: ptr is a chain end (a node without target, or a missing node)
     known = e.select(F.col("node").alias("k_node"), F.col("target").alias("k_target"))
-    jump = e.join(known, e["target"] == known["k_node"], "left").select(
-        "node",
-        F.coalesce("target", "node").alias("ptr"),
-        (F.col("target").isNull() | F.col("k_node").isNull() | F.col("k_target").isNull()).alias("done"),
-    )
+    # most rows may have no target; all their nulls would meet in one task of the join
+    ends = e.where("target IS NULL").select("node", F.col("node").alias("ptr"), F.lit(True).alias("done"))
+    jump = e.where("target IS NOT NULL").join(known, F.col("target") == F.col("k_node"), "left").select(
+        "node", F.col("target").alias("ptr"), (F.col("k_node").isNull() | F.col("k_target").isNull()).alias("done"),
+    ).unionByName(ends)
     jump = cut_lineage(jump)
     step = 1
     unresolved = jump.where(~F.col("done")).count()
