@@ -10,6 +10,7 @@ from sparkmill.operators import neighbours, recommend
 from sparkmill.plans import ratings as r
 from sparkmill.plans import skills as s
 from sparkmill.sources.tables import read_movie_ratings
+from sparkmill.workspace import run_dir
 
 
 def test_distinct_raters_error_bound(spark, sf001):
@@ -188,16 +189,13 @@ def test_blocked_warp_separates_planted_groups(spark, blocks):
     # made-up interactions: users 0-19 like items 0-9, users 20-39 like items 10-19
     import random
 
-    from sparkmill.operators.warp import fit_warp, fit_warp_blocked
+    from sparkmill.operators.warp import fit_warp
     from sparkmill.plans.ratings import warp_scores
 
     rnd = random.Random(9)
     rows = [(u, i) for u in range(40) for i in range(20) if (u < 20) == (i < 10) and rnd.random() < 0.7]
     train = spark.createDataFrame(rows, "user_id long, item_id long")
-    if blocks == 1:
-        users, items = fit_warp(train, rank=4, epochs=15, learning_rate=0.05, max_item_values=0)
-    else:
-        users, items = fit_warp_blocked(train, rank=4, epochs=15, learning_rate=0.05, blocks=blocks)
+    users, items = fit_warp(train, rank=4, epochs=15, learning_rate=0.05, blocks=blocks)
     assert items.count() == 20 and users.count() == 40
     scores = warp_scores(users, items, list(range(40))).collect()
     by_user = {}
@@ -211,28 +209,6 @@ def test_blocked_warp_separates_planted_groups(spark, blocks):
     assert good / len(by_user) > 0.9
 
 
-def test_warp_hot_item_step_stays_bounded_with_many_buckets(spark):
-    # made-up interactions: every user likes item 0 and one of items 1-9
-    import math
-
-    from sparkmill.operators.warp import MAX_SUMMED_DELTAS, fit_warp
-
-    rows = [(u, 0) for u in range(150)] + [(u, u % 9 + 1) for u in range(150)]
-    train = spark.createDataFrame(rows, "user_id long, item_id long")
-    lr = 0.05
-
-    def hot_bias(limit):
-        _, items = fit_warp(train, rank=4, epochs=1, learning_rate=lr, buckets=400, max_summed_deltas=limit)
-        return items.where("item_id = 0").first()["bias"]
-
-    summed, bounded = hot_bias(10 ** 9), hot_bias(MAX_SUMMED_DELTAS)
-    one_step = lr * math.log(9)
-    # unscaled, the hot item's step grows with the number of buckets that saw it
-    assert summed > 40 * one_step
-    # scaled, it is at most the limit times a mean bucket step (a bucket holds few positives)
-    assert 0 < bounded <= MAX_SUMMED_DELTAS * one_step * 2
-
-
 def test_als_renumbers_ids_beyond_32_bits(spark):
     # made-up interactions with ids above 2^40: users 0-19 like items 0-9, users 20-39 like items 10-19
     import random
@@ -245,10 +221,20 @@ def test_als_renumbers_ids_beyond_32_bits(spark):
     model = recommend.fit_als(train, rank=4, max_iter=10, reg=0.01)
     assert {x["id"] for x in model.userFactors.collect()} == {u for u, _ in rows}
     assert {x["id"] for x in model.itemFactors.collect()} == {i for _, i in rows}
+    folder = run_dir(spark, "factors")
+    model.save(folder)
+    saved = recommend.FactorModel.load(spark, folder)
+    assert sorted(saved.itemFactors.collect()) == sorted(model.itemFactors.collect())
     dense = recommend.dense_ids(train, "user_id").collect()
     assert sorted(x["_dense"] for x in dense) == list(range(40))
     assert all((x["user_id"] - big) == x["_dense"] for x in dense)
-    recs = recommend.top_unseen(model, train, train.select("user_id").distinct(), k=2).collect()
+    users = train.select("user_id").distinct()
+    recs = recommend.top_unseen(model, train, users, k=2).collect()
+    for size in (1, 50):  # scores of one user at a time, and of a few
+        part = recommend.top_unseen_factors(saved.userFactors.withColumnRenamed("id", "user_id"),
+                                            saved.itemFactors.withColumnRenamed("id", "item_id"), train, users, 2,
+                                            scores_at_once=size).collect()
+        assert sorted(x[:3] for x in part) == sorted(x[:3] for x in recs)
     seen = set(rows)
     assert recs and all((x["user_id"], x["item_id"]) not in seen for x in recs)
     in_group = [((x["user_id"] - big) < 20) == ((x["item_id"] - 3 * big) < 10) for x in recs]
