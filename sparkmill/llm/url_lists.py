@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from sparkmill.llm.text import broadcast_if_small
 
+#: The most rows of rules and months that are broadcast; they hold strings of about 50 bytes.
+LISTED_MONTHS = 500_000
+
 
 def rule_keys(url: Column) -> Column:
     """Every rule that would cover a URL: its host, each domain above it, and its host with
@@ -58,8 +61,9 @@ def screen(captures: DataFrame, entries: DataFrame, key: str = "page_id", url: s
     last = rows.agg(F.max(_month(F.col("_at")))).first()[0] or 0
     begun = _month(F.col("valid_from"))
     over = F.least(F.coalesce(_month(F.col("valid_to")), F.lit(last)), F.lit(last))
-    spans = broadcast_if_small(validity(entries).where(begun <= last)
-                               .withColumn("_month", F.explode(F.sequence(begun, F.greatest(begun, over)))))
+    spans = broadcast_if_small(
+        validity(entries).where(begun <= last)
+        .withColumn("_month", F.explode(F.sequence(begun, F.greatest(begun, over)))), LISTED_MONTHS)
     asked = rows.where("_at IS NOT NULL").select("_key", "_at", _month(F.col("_at")).alias("_month"),
                                                  F.explode(rule_keys(F.col("_url"))).alias("rule"))
     found = (asked.join(spans, ["rule", "_month"])
