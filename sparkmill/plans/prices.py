@@ -113,6 +113,17 @@ def price_outlier_regions(spark: SparkSession, data_dir: str, threshold: float =
     return out.where(F.abs("residual") > F.lit(threshold * rmse)).withColumn("z", F.col("residual") / F.lit(rmse))
 
 
+def price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price that line A gives each region with a population but no price in the export.
+    Without a single region that has both, the estimate is null."""
+    raw = read_metro_prices(spark, data_dir)
+    fitted = _lines(clean_prices(raw), [PENALTIES["A"]]).first()
+    line = _pred(fitted.asDict()) if fitted and fitted["intercept"] is not None else F.lit(None)
+    return (raw.where("popest2014 IS NOT NULL AND median2015 IS NULL").dropDuplicates(["region_id"])
+            .select("region_id", F.trim("region_name").alias("region_name"), "state_code", "popest2014",
+                    line.cast("double").alias("estimated_price")))
+
+
 # DuckDB statements that recompute the tables above from the raw export.
 CLEAN_PRICES_SQL = """
 SELECT DISTINCT region_id, trim(region_name) AS region_name, state_code, size_rank, popest2014, median2015
@@ -191,3 +202,10 @@ e AS (SELECT sqrt(avg(residual * residual)) AS rmse FROM r)
 SELECT region_id, region_name, popest2014, median2015, residual, residual / rmse AS z
 FROM r, e WHERE rmse > 0 AND abs(residual) > 3 * rmse
 """
+
+PRICE_ESTIMATES_SQL = f"""
+WITH {_MOMENTS}
+SELECT DISTINCT region_id, trim(region_name) AS region_name, state_code, popest2014,
+       CASE WHEN vx > 0 THEN my + cxy / vx * (popest2014 - mx) ELSE my END AS estimated_price
+FROM metro_prices, s WHERE popest2014 IS NOT NULL AND median2015 IS NULL
+"""
