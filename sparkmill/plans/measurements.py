@@ -212,8 +212,8 @@ def measurements_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measurements_knn_approx(spark: SparkSession, data_dir: str, checked: int = 500) -> DataFrame:
-    """Five nearest neighbours from one round of grid candidates; rows with too few
-    candidates fall back to exact search. Its agreement with exact search is measured on
+    """Five neighbours from the nearest grid cells, which always hold enough candidates.
+    The agreement with exact search is measured on
     ``checked`` test rows, chosen by a hash, and reported."""
     train, test = split_measurements(measurement_rows(spark, data_dir))
     out = knn.knn_classify(train, test, "sample_id", "label", FEATURES, k=5, approximate=True)
