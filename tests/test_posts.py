@@ -62,6 +62,8 @@ def test_sentiment_small_sentences(spark):
     texts = spark.createDataFrame([(1, "Good!"), (2, "not good"), (3, "very good"), (4, "not very good"),
                                    (5, ""), (6, None), (7, "GOOD  bad")], "id long, text string")
     out = {r["id"]: r for r in sentiment.score_texts(texts, lexicon).collect()}
+    joined = sentiment.score_texts(texts, lexicon, max_inline_words=0)
+    assert {r["id"]: r for r in joined.collect()} == out
     assert out[1]["polarity"] == pytest.approx(0.7)
     assert out[2]["polarity"] == pytest.approx(-0.35)
     assert out[3]["polarity"] == pytest.approx(0.91) and out[3]["subjectivity"] == pytest.approx(0.78)
@@ -71,6 +73,42 @@ def test_sentiment_small_sentences(spark):
     assert out[7]["polarity"] == pytest.approx(0.0) and out[7]["matches"] == 2
 
 
+def test_joined_lexicon_gives_the_same_scores(spark, odd):
+    from sparkmill.sources.tables import read_opinion_lexicon, read_posts
+
+    posts, lexicon = read_posts(spark, odd).select("post_id", "text"), read_opinion_lexicon(spark, odd)
+    inlined, joined = (sorted(map(str, sentiment.score_texts(posts, lexicon, max_inline_words=n).collect()))
+                       for n in (100_000, 0))
+    assert inlined == joined
+
+
+def test_hashtag_and_author_profiles(spark, odd):
+    """Both profiles recomputed in plain Python from the scored posts."""
+    from collections import defaultdict
+
+    rows = p.scored_posts(spark, odd).withColumn("day", F.to_date("posted_at")).collect()
+    tags, authors = defaultdict(list), defaultdict(list)
+    for r in rows:
+        authors[r["author"]].append(r)
+        for tag in {t.lower() if t is not None else None for t in r["hashtags"] or []}:
+            tags[tag, r["day"]].append(r)
+
+    def mean(values):
+        return pytest.approx(sum(values) / len(values)) if values else None
+
+    got = {(r["tag"], r["day"]): (r["posts"], r["scored_posts"], r["avg_polarity"])
+           for r in p.hashtag_daily_sentiment(spark, odd).collect()}
+    assert got == {k: (len(v), sum(r["text"] is not None for r in v),
+                       mean([r["polarity"] for r in v if r["text"] is not None])) for k, v in tags.items()}
+    got = {r["author"]: tuple(r)[1:] for r in p.author_sentiment(spark, odd).collect()}
+    assert set(got) == set(authors)
+    for author, posts in authors.items():
+        texts = [r for r in posts if r["text"] is not None]
+        assert got[author] == (len(posts), sum(r["retweet_of"] is not None for r in posts),
+                               mean([r["polarity"] for r in texts]), mean([r["subjectivity"] for r in texts]),
+                               mean([float(r["polarity"] < 0) for r in texts]))
+
+
 def _brute_roots(edges):
     nxt = dict(edges)
     out = {}
