@@ -1,12 +1,16 @@
-"""Command-line entry for the batch and streaming jobs.
+r"""Command-line entry for the batch and streaming jobs.
 
     python -m sparkmill.jobs train-income --input census.parquet --output out/ --seed 100
     python -m sparkmill.jobs ingest-census --input census.parquet --output out/
     python -m sparkmill.jobs score-census --input census.parquet --model out/ --output scores/
     python -m sparkmill.jobs ingest-prices --input metro_prices.parquet --output out/
     python -m sparkmill.jobs search-posts --input posts.parquet --lexicon opinion_lexicon.parquet --output out/
+    python -m sparkmill.jobs train --input loans.csv --kind tree --label paid --key loan_id \
+        --categories region,purpose --numbers amount,rate --settings '{"maxDepth": 3}' --output model/
+    python -m sparkmill.jobs score --input new_loans.csv --model model/ --output scores/
     python -m sparkmill.jobs stream-census --landing in/ --model out/ --output scores/ --checkpoint ck/
 
+Inputs that end in .csv are read as CSV with a header, others as Parquet.
 Output folders must not exist yet; the session comes from the environment
 (``spark-submit`` settings or a local default).
 """
@@ -19,6 +23,8 @@ import os
 
 from pyspark.sql import SparkSession
 
+from sparkmill.sources.files import export_table, read_input
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sparkmill.jobs")
@@ -42,6 +48,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--lexicon", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--term", default="deeplearning")
+    p = sub.add_parser("train", help="fit and save a classifier or regressor on any table")
+    for name in ("input", "output", "kind", "label", "key"):
+        p.add_argument(f"--{name}", required=True)
+    p.add_argument("--categories", default="", help="text columns, separated by commas")
+    p.add_argument("--numbers", default="", help="numeric columns, separated by commas")
+    p.add_argument("--settings", default="{}", help="settings of the learner as JSON")
+    p = sub.add_parser("score", help="score a table with a saved model")
+    for name in ("input", "model", "output"):
+        p.add_argument(f"--{name}", required=True)
     p = sub.add_parser("stream-census", help="score census deliveries as they arrive")
     p.add_argument("--landing", required=True)
     p.add_argument("--model", required=True)
@@ -64,7 +79,7 @@ def main(argv: list[str] | None = None) -> None:
         from sparkmill.plans.census_models import batch_score
         from sparkmill.sources.tables import CENSUS_SCHEMA
 
-        clean = clean_census(spark.read.schema(CENSUS_SCHEMA).parquet(args.input), keep=("source_file",))
+        clean = clean_census(read_input(spark, args.input, CENSUS_SCHEMA), keep=("source_file",))
         print(batch_score(spark, clean, args.model, args.output))
     elif args.job == "ingest-prices":
         from sparkmill.plans.prices import ingest_prices
@@ -74,8 +89,18 @@ def main(argv: list[str] | None = None) -> None:
         from sparkmill.plans.posts import search_and_score
         from sparkmill.sources.tables import OPINION_LEXICON_SCHEMA
 
-        lexicon = spark.read.schema(OPINION_LEXICON_SCHEMA).parquet(args.lexicon)
+        lexicon = read_input(spark, args.lexicon, OPINION_LEXICON_SCHEMA)
         print(search_and_score(spark, args.input, lexicon, args.output, args.term))
+    elif args.job == "train":
+        from sparkmill.plans.learners import train_model
+
+        columns = [[c for c in names.split(",") if c] for names in (args.categories, args.numbers)]
+        print(json.dumps(train_model(read_input(spark, args.input), args.output, args.kind, args.label, args.key,
+                                     *columns, **json.loads(args.settings))))
+    elif args.job == "score":
+        from sparkmill.plans.learners import score_table
+
+        print(export_table(score_table(read_input(spark, args.input), args.model), args.output))
     elif args.job == "stream-census":
         from sparkmill.streaming.jobs import score_census_stream
 

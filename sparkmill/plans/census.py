@@ -19,6 +19,7 @@ from sparkmill.operators import metrics
 from sparkmill.operators.features import (categorical_slots, category_dictionary, fit_indexer,
                                           fit_preparation, keyed_split, long_categories,
                                           one_hot_array)
+from sparkmill.sources.files import read_input
 from sparkmill.sources.tables import read_census
 from sparkmill.workspace import run_dir
 
@@ -79,7 +80,7 @@ def ingest_census(spark: SparkSession, source: str, out_dir: str) -> dict[str, s
     quarantine to ``out_dir/clean`` and ``out_dir/quarantine`` (new folders)."""
     from sparkmill.sources.tables import CENSUS_SCHEMA
 
-    raw = spark.read.schema(CENSUS_SCHEMA).parquet(source)
+    raw = read_input(spark, source, CENSUS_SCHEMA)
     clean_path = os.path.join(out_dir, "clean")
     quarantine_path = os.path.join(out_dir, "quarantine")
     clean_census(raw).write.mode("errorifexists").parquet(clean_path)
@@ -100,6 +101,14 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_census(read_census(spark, data_dir))
 
 
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean census rows, written to the shared folder once and read back: fitting, reports and
+    output then read only the columns they need and repeat no de-duplication."""
+    path = os.path.join(run_dir(spark, "census_clean"), "rows")
+    clean_rows(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- profiling
 
 def quality_profile(raw: DataFrame) -> DataFrame:
@@ -150,7 +159,7 @@ def census_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workclass of every response as a one-hot array that drops the last code."""
-    df = clean_rows(spark, data_dir)
+    df = clean_table(spark, data_dir)
     indexer = fit_indexer(df, ["workclass"])
     n = len(indexer.labelsArray[0])
     return indexer.transform(df).select("record_id", one_hot_array(F.col("workclass_code"), n).alias("workclass_vec"))
@@ -176,7 +185,7 @@ def coded_vector_rows(df: DataFrame, fit_on: DataFrame | None = None) -> DataFra
 
 def census_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical slots of the eight-attribute census vector and their recoding."""
-    df = coded_vector_rows(clean_rows(spark, data_dir))
+    df = coded_vector_rows(clean_table(spark, data_dir))
     slots = [(name, F.col(name + "_code") if name in VECTOR_CODED else F.col(name)) for name in VECTOR_SLOTS]
     return categorical_slots(df, slots, max_categories=4)
 
@@ -269,8 +278,8 @@ def fit_set_a(train: DataFrame):
 
 def model_rows(spark: SparkSession, data_dir: str, train_share: float = 0.7,
                require: tuple[str, ...] = (), clean: DataFrame | None = None) -> DataFrame:
-    """Clean rows (computed, or the given ``clean`` table) tagged with their side of the keyed split."""
-    df = clean if clean is not None else clean_rows(spark, data_dir)
+    """Clean rows (written once, or the given ``clean`` table) tagged with their side of the keyed split."""
+    df = clean if clean is not None else clean_table(spark, data_dir)
     for c in require:
         df = df.where(F.col(c).isNotNull())
     return split_rows(df, train_share=train_share)

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from sparkmill.operators import metrics
 from sparkmill.operators.features import Preparation, fit_preparation
-from sparkmill.plans.census import (VECTOR_CODED, VECTOR_SLOTS, clean_rows, coded_vector_rows,
+from sparkmill.plans.census import (VECTOR_CODED, VECTOR_SLOTS, clean_table, coded_vector_rows,
                                     fit_set_a, model_rows)
+from sparkmill.sources.files import read_input
 from sparkmill.workspace import run_dir, write_report
 
 MODEL_SEED = 1
@@ -67,7 +68,7 @@ def fit_logistic(spark: SparkSession, data_dir: str, seed: int = 100, clean: Dat
     """Two-class logistic regression on set A, 10 iterations, no penalty."""
     from sparkmill.plans.census import split_rows
 
-    rows = split_rows(clean if clean is not None else clean_rows(spark, data_dir), seed=seed)
+    rows = split_rows(clean if clean is not None else clean_table(spark, data_dir), seed=seed)
     train, test = _train_test(rows)
     prep = fit_set_a(train)
     lr = LogisticRegression(maxIter=10, regParam=0.0, family="binomial")
@@ -85,7 +86,7 @@ def fit_softmax(spark: SparkSession, data_dir: str, clean: DataFrame | None = No
 
     rows = model_rows(spark, data_dir, clean=clean)
     train, test = _train_test(rows)
-    # Only incomes seen in training are classes; a test row with another value is an error.
+    # Only incomes seen in training are classes.
     classes = StringIndexer(inputCol="income", outputCol="class_code", handleInvalid="error",
                             stringOrderType="frequencyDesc").fit(train)
     prep = fit_set_a(train)
@@ -93,6 +94,7 @@ def fit_softmax(spark: SparkSession, data_dir: str, clean: DataFrame | None = No
                        {**prep.labels, "income": list(classes.labels)})
     lr = LogisticRegression(maxIter=10, family="multinomial", labelCol="class_code")
     model = lr.fit(prep.transform(train))
+    classes.setHandleInvalid("keep")  # a test row of another class gets the next code
     return ModelRun("census_income_softmax", prep, model, test, train, {"classes": list(classes.labels)})
 
 
@@ -153,10 +155,13 @@ def fit_set_d(train: DataFrame) -> Preparation:
     return fit_preparation(train, coded=["sex"], numeric=["age"], order=["age", "sex"])
 
 
-def fit_svm(spark: SparkSession, data_dir: str, train_share: float = 0.8, clean: DataFrame | None = None) -> ModelRun:
-    """Linear SVM (hinge loss, L2 0.04, 5 iterations) on set D; responses with a sex only."""
-    rows = model_rows(spark, data_dir, train_share=train_share, require=("sex",), clean=clean)
-    train, test = _train_test(rows)
+def fit_svm(spark: SparkSession, data_dir: str, train_share: float = 0.8, clean: DataFrame | None = None,
+            score_all: bool = False) -> ModelRun:
+    """Linear SVM (hinge loss, L2 0.04, 5 iterations) on set D; responses with a sex only.
+    With ``score_all`` test responses without one are scored too, as a value of its own."""
+    train, test = _train_test(model_rows(spark, data_dir, train_share=train_share, clean=clean))
+    has_sex = F.col("sex").isNotNull()
+    train, test = train.where(has_sex), test if score_all else test.where(has_sex)
     prep = fit_set_d(train)
     model = LinearSVC(maxIter=5, regParam=0.04).fit(prep.transform(train))
     return ModelRun("census_income_svm", prep, model, test, train)
@@ -319,7 +324,7 @@ def tree_rows(run: ModelRun) -> list[tuple]:
 
 def census_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, size and weight of every tree in the census tree models."""
-    clean = clean_rows(spark, data_dir).persist()
+    clean = clean_table(spark, data_dir).persist()
     runs = [fit_tree(spark, data_dir, clean=clean), fit_rate_tree(spark, data_dir, clean=clean),
             fit_boosted(spark, data_dir, clean=clean), fit_rate_boosted(spark, data_dir, clean=clean),
             fit_rate_forest(spark, data_dir, clean=clean)]
@@ -357,14 +362,14 @@ def census_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
 
     The clean rows are computed once and cached for the six fits.
     """
-    clean = clean_rows(spark, data_dir).persist()
+    clean = clean_table(spark, data_dir).persist()
     runs = [
         (fit_logistic(spark, data_dir, clean=clean), logistic_output, "probability"),
         (fit_softmax(spark, data_dir, clean=clean), None, "probability"),
         (fit_tree(spark, data_dir, clean=clean), lambda r: _binary_output(r.scored(), _class1()), "probability"),
         (fit_boosted(spark, data_dir, clean=clean), lambda r: _binary_output(r.scored(), _class1()), "probability"),
         (fit_naive_bayes(spark, data_dir, clean=clean), naive_bayes_output, "probability"),
-        (fit_svm(spark, data_dir, train_share=0.7, clean=clean), svm_output, "margin"),
+        (fit_svm(spark, data_dir, train_share=0.7, clean=clean, score_all=True), svm_output, "margin"),
     ]
     rows = []
     for run, output, score in runs:
@@ -397,7 +402,7 @@ def census_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Da
     A well calibrated model has ``observed_rate`` close to ``mean_probability``
     in every bin; ``calibration_error`` summarises the gaps per model.
     """
-    clean = clean_rows(spark, data_dir).persist()
+    clean = clean_table(spark, data_dir).persist()
     outputs = [
         logistic_output(fit_logistic(spark, data_dir, clean=clean)),
         _binary_output(fit_tree(spark, data_dir, clean=clean).scored(), _class1()),
@@ -434,7 +439,7 @@ def census_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set E: the eight census attributes (codes over all rows) and the label, unscaled."""
-    df = coded_vector_rows(clean_rows(spark, data_dir))
+    df = coded_vector_rows(clean_table(spark, data_dir))
     cols = [F.col(c + "_code") if c in VECTOR_CODED else F.col(c).cast("double") for c in VECTOR_SLOTS]
     assembler = VectorAssembler(inputCols=[f"x{i}" for i in range(9)], outputCol="features")
     points = df.select("record_id", *[c.alias(f"x{i}") for i, c in enumerate(cols)],
@@ -493,7 +498,7 @@ def bisecting_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set G: age, sex code (falling frequency over all rows) and label; rows with a sex."""
     from sparkmill.operators.features import fit_indexer
 
-    df = clean_rows(spark, data_dir).where(F.col("sex").isNotNull())
+    df = clean_table(spark, data_dir).where(F.col("sex").isNotNull())
     coded = fit_indexer(df, ["sex"]).transform(df)
     assembler = VectorAssembler(inputCols=["age_d", "sex_code", "label"], outputCol="features")
     return assembler.transform(coded.withColumn("age_d", F.col("age").cast("double"))).select("record_id", "features")
@@ -522,7 +527,7 @@ def train_income_model(spark: SparkSession, source: str, out_dir: str, seed: int
     from sparkmill.plans.census import clean_census, split_rows
     from sparkmill.sources.tables import CENSUS_SCHEMA
 
-    raw = spark.read.schema(CENSUS_SCHEMA).parquet(source)
+    raw = read_input(spark, source, CENSUS_SCHEMA)
     # the cleaned, de-duplicated rows feed the dictionary fits, the model fit and the
     # scoring; they are computed once and kept (memory, then disk) for the job
     rows = split_rows(clean_census(raw), seed=seed).persist()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions.columns import utc_day, words
 from sparkmill.operators import links, sentiment, sketches
+from sparkmill.sources.files import read_input
 from sparkmill.sources.tables import POSTS_SCHEMA, read_opinion_lexicon, read_posts, table_path
 from sparkmill.workspace import run_dir
 
@@ -61,7 +62,7 @@ def keyword_sentiment(posts: DataFrame, lexicon: DataFrame, term: str = DEFAULT_
 def search_and_score(spark: SparkSession, posts_path: str, lexicon: DataFrame, out_path: str,
                      term: str = DEFAULT_TERM) -> str:
     """Job: read posts with the declared schema, search for ``term``, score, write Parquet."""
-    posts = spark.read.schema(POSTS_SCHEMA).parquet(posts_path)
+    posts = read_input(spark, posts_path, POSTS_SCHEMA)
     keyword_sentiment(posts, lexicon, term).write.mode("errorifexists").parquet(out_path)
     return out_path
 

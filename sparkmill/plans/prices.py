@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.operators.linear import fit_lines
 from sparkmill.sources.files import register_table
+from sparkmill.sources.files import read_input
 from sparkmill.sources.tables import METRO_PRICES_SCHEMA, read_metro_prices, table_path
 from sparkmill.workspace import run_dir
 
@@ -33,7 +34,7 @@ def quarantined_prices(raw: DataFrame) -> DataFrame:
 
 def ingest_prices(spark: SparkSession, source: str, out_dir: str) -> dict[str, str]:
     """Job: read the export with its declared schema; write clean rows and the quarantine."""
-    raw = spark.read.schema(METRO_PRICES_SCHEMA).parquet(source)
+    raw = read_input(spark, source, METRO_PRICES_SCHEMA)
     paths = {"clean": os.path.join(out_dir, "clean"), "quarantine": os.path.join(out_dir, "quarantine")}
     clean_prices(raw).write.mode("errorifexists").parquet(paths["clean"])
     quarantined_prices(raw).write.mode("errorifexists").parquet(paths["quarantine"])

@@ -16,7 +16,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """
     reader = spark.read.option("header", True)
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        # without enforceSchema a header that does not fit the schema is an error
+        return reader.option("enforceSchema", False).schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
@@ -25,6 +26,16 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_input(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a job's input: CSV with a header when the path ends in ``.csv``, text lines when it
+    ends in ``.txt``, else Parquet. A CSV header must name the columns of ``schema`` in order."""
+    if path.endswith(".txt"):
+        return read_text(spark, path)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema)
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+
+
 def register_table(df: DataFrame, name: str) -> DataFrame:
     """Name ``df`` as a temporary view and return the table read back by name."""
     df.createOrReplaceTempView(name)
