@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions.columns import md5_bucket, utc_day
 from sparkmill.operators import recommend
+from sparkmill.sources.files import read_newest
 from sparkmill.sources.tables import read_movie_ratings, read_movies
 from sparkmill.workspace import run_dir
 
@@ -57,13 +58,23 @@ def upsert_versions(current_versions: DataFrame | None, batch: DataFrame) -> Dat
     return both.groupBy("user_id", "item_id", "rated_at", "rating").agg(F.max("ingested_at").alias("ingested_at"))
 
 
+def merge_ratings(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
+    """Job: upsert the deliveries in ``feed`` into the ratings table at ``table`` and return its
+    current ratings.
+
+    Each merge writes a new snapshot, so readers of the last one are not disturbed and a failed
+    merge can be repeated. Older snapshots are for the owner of the table to delete.
+    """
+    versions, newest = read_newest(spark, table, "snapshot")
+    upsert_versions(versions, feed).withColumn("snapshot", F.lit(newest + 1)) \
+        .write.mode("append").partitionBy("snapshot").parquet(table)
+    merged, _ = read_newest(spark, table, "snapshot")
+    return latest_from_versions(rating_versions(feed.limit(0)) if merged is None else merged)
+
+
 def rating_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ratings: the feed is merged into an (empty) versions table on disk,
-    which later deliveries update with ``upsert_versions``."""
-    feed = read_movie_ratings(spark, data_dir)
-    path = os.path.join(run_dir(spark, "rating_latest"), "versions")
-    upsert_versions(None, feed).write.parquet(path)
-    return latest_from_versions(spark.read.parquet(path))
+    """Current ratings after merging the feed into a new ratings table."""
+    return merge_ratings(spark, read_movie_ratings(spark, data_dir), os.path.join(run_dir(spark, "rating_latest"), "ratings"))
 
 
 def positives_from(latest: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,19 @@ def read_input(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
+def read_newest(spark: SparkSession, path: str, column: str) -> tuple[DataFrame | None, int]:
+    """The rows under the highest number of partition ``column`` and that number; (None, -1) if
+    nothing has been written to ``path``."""
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None, -1
+        raise
+    newest = rows.agg({column: "max"}).first()[0]
+    return rows.where(rows[column] == newest).drop(column), newest
+
+
 def register_table(df: DataFrame, name: str) -> DataFrame:
     """Name ``df`` as a temporary view and return the table read back by name."""
     df.createOrReplaceTempView(name)

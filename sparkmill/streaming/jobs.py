@@ -24,8 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmill.functions.columns import utc_day
+from sparkmill.sources.files import read_newest
 from sparkmill.sources.tables import CENSUS_SCHEMA, MOVIE_RATINGS_SCHEMA, POSTS_SCHEMA
 
+CURRENT_RATINGS_SCHEMA = ("user_id bigint, item_id bigint, rating double, rated_at timestamp, versions bigint, "
+                          "batch_id bigint")
+
 
 def _source(spark: SparkSession, schema, landing: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
@@ -99,15 +103,17 @@ def keyword_sentiment_stream(spark: SparkSession, landing: str, lexicon: DataFra
 # ------------------------------------------------------ current ratings table
 
 def rating_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                         available_now: bool = True, files_per_batch: int = 1):
+                         available_now: bool = True, files_per_batch: int = 1, merge_every: int = 20):
     """Keep the current-ratings table up to date from the rating feed.
 
     A streaming aggregation keyed by (user, item) holds the latest version (by
     rated_at, then ingested_at, then rating) and the set of distinct
     (rated_at, rating) versions; late rows of any age update it correctly.
     Each batch upserts the pairs it changed: their full current rows are
-    appended under the batch id, and ``current_ratings`` keeps the newest row
-    per pair. A retried batch writes identical rows, so retries are harmless.
+    appended under the batch id. Every ``merge_every`` batches the changes are
+    merged into a new snapshot of the whole table, so ``current_ratings`` reads
+    one snapshot and few changes however long the stream runs. A retried batch
+    writes identical rows, so retries are harmless.
     """
     feed = _source(spark, MOVIE_RATINGS_SCHEMA, landing, files_per_batch).where(F.col("rating").isNotNull())
     state = feed.groupBy("user_id", "item_id").agg(
@@ -117,17 +123,27 @@ def rating_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoi
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "item_id", F.col("cur.rating").alias("rating"),
                             F.col("cur.rated_at").alias("rated_at"),
-                            F.size("vs").cast("bigint").alias("versions"), F.lit(batch_id).cast("long").alias("batch_id"))
-        rows.write.mode("append").parquet(table)
+                            F.size("vs").cast("bigint").alias("versions"))
+        _append(rows, batch_id, os.path.join(table, "changes"))
+        if (batch_id + 1) % merge_every == 0:
+            _append(current_ratings(batch.sparkSession, table), batch_id, os.path.join(table, "snapshots"))
 
     q = _start(state.writeStream.outputMode("update").foreachBatch(upsert)
                .option("checkpointLocation", checkpoint), available_now)
     return _finish([q], available_now)
 
 
+def _append(rows: DataFrame, batch_id: int, path: str) -> None:
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
+
+
 def current_ratings(spark: SparkSession, table: str) -> DataFrame:
-    """The current-ratings table: for each pair, its row from the latest batch."""
-    rows = spark.read.parquet(table)
+    """The current-ratings table: the newest row of each pair in the last snapshot and the
+    changes since."""
+    snapshot, merged = read_newest(spark, os.path.join(table, "snapshots"), "batch_id")
+    rows = spark.read.schema(CURRENT_RATINGS_SCHEMA).parquet(os.path.join(table, "changes")).where(F.col("batch_id") > merged)
+    if snapshot is not None:
+        rows = rows.unionByName(snapshot.withColumn("batch_id", F.lit(merged).cast("long")))
     latest = rows.groupBy("user_id", "item_id").agg(
         F.max_by(F.struct("rating", "rated_at", "versions"), "batch_id").alias("r"))
     return latest.select("user_id", "item_id", "r.rating", "r.rated_at", "r.versions")
