@@ -135,8 +135,6 @@ def test_comparison_ranks(spark, sf001):
 
 
 def test_rows_without_a_sex_or_of_an_unseen_income_are_scored(spark, odd):
-    from sparkmill.plans import census, census_models
-
     clean = census.clean_rows(spark, odd)
     split = census.split_rows(clean).where("split = 'test'")
     changed = [r[0] for r in split.orderBy("record_id").select("record_id").limit(3).collect()]
@@ -144,9 +142,9 @@ def test_rows_without_a_sex_or_of_an_unseen_income_are_scored(spark, odd):
     clean = clean.withColumn("sex", F.when(~is_changed, F.col("sex"))) \
                  .withColumn("income", F.when(is_changed, ">1M").otherwise(F.col("income"))).persist()
     tests = split.count()
-    svm = census_models.svm_output(census_models.fit_svm(spark, odd, train_share=0.7, clean=clean, score_all=True))
+    svm = cm.svm_output(cm.fit_svm(spark, odd, train_share=0.7, clean=clean, score_all=True))
     assert svm.where(F.col("prediction").isNotNull()).count() == tests
-    softmax = census_models.softmax_output(census_models.fit_softmax(spark, odd, clean=clean))
+    softmax = cm.softmax_output(cm.fit_softmax(spark, odd, clean=clean))
     rows = {r["record_id"]: r for r in softmax.collect()}
     assert len(rows) == tests and all(len(r["probabilities"]) == 2 for r in rows.values())
     assert {rows[i]["label"] for i in changed} == {2.0}
