@@ -94,7 +94,10 @@ class BackoffModel:
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log probability of every byte of texts that end as ``ended`` leaves them."""
-        whole = codes(data, offsets, self.length)
+        return self.last_byte(codes(data, offsets, self.length))
+
+    def last_byte(self, whole: np.ndarray) -> np.ndarray:
+        """The log probability of the newest byte of each n-gram of full length, after the others."""
         index, logp = self.grams[-1]
         at = index.find(whole)
         out = logp[at]

@@ -5,11 +5,15 @@ known context; where it never followed that context, an escape leads to the next
 one, in which the bytes that the longer one knows are left out, as they would have been
 predicted there. The escape takes as much weight as the context has different successors.
 
-The trie keeps n-grams with at least one in ``NODES`` of all occurrences. So each length has
-at most ``NODES`` of them, however large the corpus; what is cut adds to the escapes.
-
-A base score from word frequencies stands beside it. Frequent words, again at most ``NODES``,
-are looked up in a broadcast table, all others by a shuffled join.
+No n-gram is left out, however rare. What a byte adds to a score depends on its n-gram of full
+length alone, so each distinct one in the texts to score is worked out once. For that the
+n-grams are dealt out by the three bytes before the newest: all longer contexts that one of
+them needs are then in one place, at most 2^24 n-grams for six bytes. The counts of up to three
+bytes, at most 2^24 as well, are sent to every task.
+
+A base score from word frequencies stands beside it. For both scores the most frequent n-grams
+and words, at most ``NODES`` of each, are looked up in a broadcast table, all others by a
+shuffled join.
 """
 
 from __future__ import annotations
@@ -21,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.llm.grams import BackoffModel, ended, gram_counts
+from sparkmill.llm.grams import BackoffModel, codes, ended, gram_counts
 from sparkmill.llm.text import (LOWER, SPACE, HashIndex, add_columns, owners, span_hashes, spans, sums_by_text,
                                 text_blocks)
 from sparkmill.workspace import cut_lineage
 
 NODES = 1 << 21
 CONTEXT = 5
+_SHORT = 3
+_TOGETHER = 1 << 20
 _PLAIN = np.where(SPACE, 0x20, LOWER).astype(np.uint8)
 
 
@@ -41,52 +47,103 @@ def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ended(_PLAIN[data[keep]], np.concatenate([[0], np.cumsum(keep)])[offsets])
 
 
-def train(docs: DataFrame, text: str = "text", context: int = CONTEXT, nodes: int = NODES) -> BackoffModel:
-    """Count the contexts of up to ``context`` bytes of all texts."""
-    whole = gram_counts(docs, context + 1, plain, text)
-    lengths = F.explode(F.array([F.struct(F.lit(k).alias("k"), F.lit((1 << 8 * k) - 1).alias("mask"))
-                                 for k in range(1, context + 2)])).alias("part")
-    tries = (whole.select("code", "n", lengths)
-             .groupBy(F.col("part.k").alias("k"), F.col("code").bitwiseAND(F.col("part.mask")).alias("code"))
-             .agg(F.sum("n").alias("n")))
-    tries = cut_lineage(tries)
-    total = tries.where("k = 1").agg(F.sum("n")).first()[0] or 0
-    kept = tries.where(F.col("n") * nodes >= total).toPandas()
-    levels = [kept[kept["k"] == k].sort_values("code") for k in range(1, context + 2)]
-    return _with_escapes([(x["code"].to_numpy(np.uint64), x["n"].to_numpy(np.float64)) for x in levels], total)
+def train(docs: DataFrame, text: str = "text", context: int = CONTEXT) -> BackoffModel:
+    """The model of all contexts of up to ``context`` bytes, held in memory. ``score`` needs no
+    such model and takes training texts of any size."""
+    code, n = _columns(gram_counts(docs, context + 1, plain, text))
+    return _with_escapes(_levels(code.view(np.uint64), n, 1, context + 1))
+
+
+def _columns(table: DataFrame) -> list[np.ndarray]:
+    return [c.to_numpy() for c in table.toArrow().columns]
+
 
+def _levels(code: np.ndarray, n: np.ndarray, shortest: int, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of each length that the given ones end with, and how often they occur."""
+    levels = []
+    for k in range(longest, shortest - 1, -1):
+        code, of = np.unique(code & np.uint64((1 << 8 * k) - 1), return_inverse=True)
+        n = np.bincount(of, n, len(code))
+        levels.append((code, n))
+    return levels[::-1]
 
-def _with_escapes(levels: list[tuple[np.ndarray, np.ndarray]], total: int) -> BackoffModel:
+
+def _with_escapes(levels: list[tuple[np.ndarray, np.ndarray]]) -> BackoffModel:
     """Escape weights and symbol exclusion, worked out for every context of the trie."""
-    index = [HashIndex(c) for c, _ in levels]
     grams, contexts, above = [], [], None
     for k, (code, n) in enumerate(levels):  # n-grams of k + 1 bytes: a context of k and its next byte
         context, of = np.unique(code >> np.uint64(8), return_inverse=True)
-        # a context's own count, which also holds the successors that were cut
-        times = levels[k - 1][1][index[k - 1].find(context)] if k else np.full(len(context), float(total))
-        kinds, known = np.bincount(of, minlength=len(context)), np.bincount(of, n, len(context))
-        times = np.maximum(times, known)
+        kinds, times = np.bincount(of, minlength=len(context)), np.bincount(of, n, len(context))
         weight = times + kinds
-        escape = np.log10((times - known + kinds) / weight) if len(context) else weight
+        escape = np.log10(kinds / weight)
         grams.append((code, np.log10(n / weight[of])))
         if above is None:
             contexts.append((context, escape, escape))
         else:
             # the next shorter context without the bytes that this one knows
-            parent = above["index"].find(context & np.uint64((1 << 8 * (k - 1)) - 1))
-            same = levels[k - 1][1][index[k - 1].find(code & np.uint64((1 << 8 * k) - 1))]
+            parent = above["contexts"].find(context & np.uint64((1 << 8 * (k - 1)) - 1))
+            same = above["n"][above["grams"].find(code & np.uint64((1 << 8 * k) - 1))]
             others = above["kinds"][parent] - kinds
             left = above["times"][parent] - np.bincount(of, same, len(context)) + others
-            cut = above["times"][parent] - above["known"][parent] + others
             with np.errstate(divide="ignore", invalid="ignore"):
                 found = np.where(left > 0, escape + np.log10(above["weight"][parent] / left), 0.0)
-                missed = escape + np.where(cut > 0, np.log10(cut / left), 0.0) - above["escape"][parent]
+                missed = escape + np.where(others > 0, np.log10(others / left), 0.0) - above["escape"][parent]
             contexts.append((context, found, missed))
-        above = {"index": HashIndex(context), "times": times, "kinds": kinds, "known": known, "weight": weight,
-                 "escape": escape}
+        above = {"contexts": HashIndex(context), "grams": HashIndex(code), "n": n, "times": times, "kinds": kinds,
+                 "weight": weight, "escape": escape}
     return BackoffModel(grams, contexts, -float(np.log10(max(1, 256 - len(levels[0][0])))))
 
 
+def gram_scores(docs: DataFrame, train_on: DataFrame, text: str = "text", context: int = CONTEXT) -> DataFrame:
+    """``code, times, logp``: every n-gram of ``context`` + 1 bytes in ``docs``, how often it
+    occurs there, and the log10 probability of its newest byte by the texts of ``train_on``."""
+    length = context + 1
+    short = min(_SHORT, length)
+    known = cut_lineage(gram_counts(train_on, length, plain, text))
+    code, n = _columns(known.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * short) - 1)).alias("code"))
+                       .agg(F.sum("n").alias("n")))
+    shared = docs.sparkSession.sparkContext.broadcast(_levels(code.view(np.uint64), n, 1, short))
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, code, n, asked in _whole_places(batches):
+            code = code.view(np.uint64)
+            longer = _levels(code[~asked], n[~asked], short + 1, length)
+            wanted = code[asked]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(wanted.view(np.int64)), pa.array(n[asked]),
+                 pa.array(_with_escapes(shared.value + longer).last_byte(wanted))], names=["code", "times", "logp"])
+
+    place = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * _SHORT) - 1)).alias("place")
+    rows = (known.select(place, "code", "n", F.lit(False).alias("asked"))
+            .union(gram_counts(docs, length, plain, text).select(place, "code", "n", F.lit(True))))
+    return (rows.repartition("place").sortWithinPartitions("place")
+            .mapInArrow(work_out, "code long, times long, logp double"))
+
+
+def _whole_places(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of many rows at a time, cut only where the first column changes."""
+    held: list[list[np.ndarray]] = []
+    rows = 0
+    for batch in batches:
+        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        rows += len(batch)
+        if rows >= _TOGETHER and held[0][0][0] != held[-1][0][-1]:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            cut = int(np.searchsorted(columns[0], columns[0][-1]))
+            yield [c[:cut] for c in columns]
+            held, rows = [[c[cut:] for c in columns]], rows - cut
+    if rows:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
+def _most_frequent(table: DataFrame, times: str, most: int) -> int:
+    """The least count for which at most ``most`` rows of ``table`` have as many ``times``."""
+    counts, rows = _columns(table.groupBy(times).agg(F.count("*")))
+    order = np.argsort(-counts)
+    over = counts[order][np.cumsum(rows[order]) > most]
+    return int(over[0]) + 1 if len(over) else 0
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n``: how often each word occurs, as a 64-bit hash of its lower-case form."""
 
@@ -110,7 +167,10 @@ def score(docs: DataFrame, train_on: DataFrame, key: str = "doc_id", text: str =
     text is a lone end.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(train(train_on, text, context, nodes))
+    grams = cut_lineage(gram_scores(docs, train_on, text, context))
+    least = _most_frequent(grams, "times", nodes)
+    code, logp = _columns(grams.where(F.col("times") >= least).select("code", "logp"))
+    model = spark.sparkContext.broadcast((HashIndex(code.view(np.uint64)), np.append(logp, 0.0)))
     counts = cut_lineage(word_counts(train_on, text))
     ends = train_on.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -127,34 +187,48 @@ def score(docs: DataFrame, train_on: DataFrame, key: str = "doc_id", text: str =
         at = index.find(span_hashes(data, starts, ends_, LOWER))
         n = np.diff(first) + 1
         stream, parts = plain(data, offsets)
+        known, logp = model.value
         return [n, sums_by_text((at >= 0).astype(np.int64), first) + (ends > 0),
                 sums_by_text(logs[at], first) + end - n * below,
-                sums_by_text(model.value.score(stream, parts), parts)]
-
-    rare_fields = "key long, word long, n long"
+                sums_by_text(logp[known.find(codes(stream, parts, context + 1))], parts)]
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, text):
                 starts, ends_, first = spans(data, offsets)
-                hashes, of = span_hashes(data, starts, ends_, LOWER), owners(first)
-                left = frequent.value[0].find(hashes) < 0
-                hashes, of = hashes[left], of[left]
-                order = np.lexsort((hashes, of))
-                hashes, of = hashes[order], of[order]
-                new = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (of[1:] != of[:-1]))[:len(of)])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(key).take(pa.array(of[new])), pa.array(hashes[new].view(np.int64)),
-                     pa.array(np.diff(new, append=len(of)))], names=["key", "word", "n"])
+                yield _left_over(rows.column(key), False, frequent.value[0],
+                                 span_hashes(data, starts, ends_, LOWER), owners(first))
+                if least:  # else every n-gram is in the broadcast table
+                    stream, parts = plain(data, offsets)
+                    yield _left_over(rows.column(key), True, model.value[0], codes(stream, parts, context + 1),
+                                     owners(parts))
 
     scored = add_columns(docs.select(key, text), "n_tokens long, n_known long, base_score double, score double",
                          measure, text, cleared=True)
     scored = scored.groupBy(key).agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    seen = counts.where(F.col("n") * nodes < words).withColumnRenamed("n", "times")
-    tail = (docs.select(key, text).mapInArrow(rare, rare_fields).join(seen, "word", "left")
-            .groupBy("key").agg(F.sum(F.when(F.col("times").isNotNull(), F.col("n")).otherwise(0)).alias("known"),
-                                F.sum(F.col("n") * F.log10(F.coalesce("times", F.lit(0)) + 0.1)).alias("more")))
+    seen = (counts.where(F.col("n") * nodes < words)
+            .select(F.lit(False).alias("gram"), F.col("word").alias("code"), F.log10(F.col("n") + 0.1).alias("logp"))
+            .union(grams.where(F.col("times") < least).select(F.lit(True), "code", "logp")))
+    here = F.col("n") * F.coalesce("logp", F.lit(-1.0))  # an unknown word counts as a tenth
+    tail = (docs.select(key, text).mapInArrow(rare, "key long, gram boolean, code long, n long")
+            .join(seen, ["gram", "code"], "left").groupBy("key")
+            .agg(F.sum(F.when(~F.col("gram") & F.col("logp").isNotNull(), F.col("n")).otherwise(0)).alias("known"),
+                 F.sum(F.when(~F.col("gram"), here).otherwise(0.0)).alias("more"),
+                 F.sum(F.when(F.col("gram"), here).otherwise(0.0)).alias("rest")))
     return (scored.join(tail, scored[key].eqNullSafe(tail["key"]), "left")
             .select(key, "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score"))
+                    (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+                    (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score")))
+
+
+def _left_over(keys: pa.Array, gram: bool, index: HashIndex, values: np.ndarray, of: np.ndarray) -> pa.RecordBatch:
+    """How often each text holds each value that ``index`` doesn't."""
+    left = index.find(values) < 0
+    values, of = values[left], of[left]
+    order = np.lexsort((values, of))
+    values, of = values[order], of[order]
+    new = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (of[1:] != of[:-1]))[:len(of)])
+    return pa.RecordBatch.from_arrays(
+        [keys.take(pa.array(of[new])), pa.array(np.full(len(new), gram)), pa.array(values[new].view(np.int64)),
+         pa.array(np.diff(new, append=len(of)))], names=["key", "gram", "code", "n"])
