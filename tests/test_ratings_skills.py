@@ -93,6 +93,13 @@ def test_eval_model_beats_popularity(spark, sf001):
     assert rows["model"]["precision_at_10"] > rows["popularity"]["precision_at_10"]
 
 
+def test_word_vectors_train_in_parallel_tasks(spark, sf001):
+    model = s._model(spark, sf001)
+    assert model.getNumPartitions() > 1
+    near = {r["word"] for r in s.nearest_words(s.word_vectors(model), "html", k=10).collect()}
+    assert near & {"browser", "frontend", "dom", "javascript", "webpack"}
+
+
 def test_synonyms_exact_and_approx(spark, sf001):
     vecs = s.word_vectors(s._model(spark, sf001)).persist()
     words = [x["word"] for x in vecs.collect()]
