@@ -1,7 +1,9 @@
 """Quality rules for texts, and verdicts on the hosts they come from.
 
 A text fails if it has fewer than 50 words, or if more than half of them stand in three-word
-sequences that the text repeats. The failures of each host give its failure rate, shrunk
+sequences that the text repeats. Hosts are also held to account for texts with more than one
+symbol to ten words, or with over three tenths of their lines repeated; such a text does not
+fail by that alone. The failures of each host give its failure rate, shrunk
 towards that of all hosts by a beta prior fitted to how the rates vary between hosts: a host
 with few texts is judged by the others' rate, one with many by its own. All texts of a host
 whose shrunk rate is over the limit are rejected.
@@ -30,7 +32,7 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
 
 
 def text_measures(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """The words, characters in words, symbols, repeated lines and repeated words of texts."""
+    """The words, characters in words, symbols, repeated lines, repeated words and lines of texts."""
     starts, ends, first = spans(data, offsets)
     solid = ~SPACE[data]
     count = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[offsets])
@@ -51,16 +53,17 @@ def text_measures(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     full = inked[end] > inked[line]
     line_of = owners(first_line)[full]
     _, new = np.unique(span_hashes(data, line[full], end[full]) ^ own[line_of], return_index=True)
-    lines = np.bincount(line_of, minlength=len(words)) - np.bincount(line_of[new], minlength=len(words))
-    return [words, count(solid & _OPENS[data]), count(_SYMBOLS[data]), lines,
-            sums_by_text(again[:len(starts)].astype(np.int64), first)]
+    lines = np.bincount(line_of, minlength=len(words))
+    return [words, count(solid & _OPENS[data]), count(_SYMBOLS[data]),
+            lines - np.bincount(line_of[new], minlength=len(words)),
+            sums_by_text(again[:len(starts)].astype(np.int64), first), lines]
 
 
 def with_measures(docs: DataFrame, text: str = "text", cleared: bool = False) -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and
-    ``base_failed`` to every row. A null or empty text has no words and fails."""
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
+    ``n_lines`` and ``base_failed`` to every row. A null or empty text has no words and fails."""
     measured = add_columns(docs.drop("base_failed"), "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                           "n_repeat_words long", text_measures, text, cleared)
+                           "n_repeat_words long, n_lines long", text_measures, text, cleared)
     return measured.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 
 
@@ -79,9 +82,10 @@ def host_rates(docs: DataFrame, host: str, failed: str = "base_failed") -> DataF
 
 
 def with_verdicts(measured: DataFrame, host: str, limit: float = 0.5) -> DataFrame:
-    """Add ``host_rate`` and ``kept`` to rows that have ``base_failed``. A row without a host
-    is judged by its own text alone."""
-    rates = host_rates(measured, host).select("host", F.col("rate").alias("host_rate"))
+    """Add ``host_rate`` and ``kept`` to rows from ``with_measures``. A row without a host is
+    judged by its own text alone."""
+    failed = F.expr("base_failed OR 10 * n_symbols > n_words OR 10 * n_dup_lines > 3 * n_lines")
+    rates = host_rates(measured.select(host, failed.alias("_failed")), host, "_failed").select("host", F.col("rate").alias("host_rate"))
     rows = measured.drop("host_rate", "kept")
     return (rows.join(rates, rows[host] == rates["host"], "left").drop(rates["host"])
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= limit)))
