@@ -9,6 +9,9 @@ nearly every window within the allowed edits, and the exact edit distance decide
 Windows are embedded only where the text has enough of the word pairs that items of that
 length hold. An edit breaks at most two of an item's pairs, so this passes over no window
 that could match.
+
+Items of fewer than five words are found where a text repeats them word for word. In scripts
+that put no blanks between words, such as Chinese, Japanese and Thai, every character is a word.
 """
 
 from __future__ import annotations
@@ -26,14 +29,51 @@ from sparkmill.llm.text import LOWER, NOT_ALNUM, HashIndex, add_columns, mix, ra
 EDITS = 0.2
 WALKS = 24
 PLACES = 2
-LEAST_WORDS = 5
 ITEMS = 20_000
 BLOCK_BYTES = 1 << 20  # leaks are few, so many texts share the fixed cost of each step
 LEAK = "array<struct<item_id: long, edits: int, word: int>>"
 
 
-def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+#: Thai and Lao, Burmese, Khmer, kana, Chinese characters, half-width kana.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+             (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x33FFF)]
+#: The punctuation of these scripts.
+_MARKS = [(0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20),
+          (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+
+
+def _within(points: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
+    return np.any([(points >= low) & (points <= high) for low, high in ranges], 0)
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``spans`` of letters and digits, with each character of an unspaced script on its own."""
+    at = np.flatnonzero(data >= 0xE0)
+    size = np.where(data[at] >= 0xF0, 4, 3)
+    at, size = at[at + size <= len(data)], size[at + size <= len(data)]
+    if not len(at):
+        return spans(data, offsets, NOT_ALNUM)
+    point = data[at].astype(np.int64) & np.where(size == 4, 7, 15)
+    for place in (1, 2):
+        point = point << 6 | data[at + place] & 63
+    point = np.where(size == 4, point << 6 | data[at + size - 1] & 63, point)
+    marks = _within(point, _MARKS)
+    alone = _within(point, _UNSPACED) & ~marks
+    if marks.any():
+        data = data.copy()
+        data[ragged(at[marks], size[marks])] = 0x20
     starts, ends, first = spans(data, offsets, NOT_ALNUM)
+    if not alone.any():
+        return starts, ends, first
+    cuts = np.unique(np.concatenate([at[alone], at[alone] + size[alone]]))
+    span = np.searchsorted(starts, cuts, "right") - 1
+    cuts = cuts[(starts[span] < cuts) & (cuts < ends[span])]
+    starts = np.sort(np.concatenate([starts, cuts]))
+    return starts, np.sort(np.concatenate([ends, cuts])), np.searchsorted(starts, offsets)
+
+
+def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends, first = _words(data, offsets)
     return span_hashes(data, starts, ends, LOWER), first
 
 
@@ -98,8 +138,10 @@ class LeakFinder:
         inside[self.first[1:] - 1] = False
         pairs, at = np.unique(_pairs(self.terms)[inside[:-1]], return_inverse=True)
         self.pairs, size_of = HashIndex(pairs), np.repeat(self.sizes, self.sizes - 1)
+        single = np.flatnonzero(self.sizes == 1)
+        self.single = single[np.argsort(self.terms[self.first[single]], kind="stable")]
         self.by_length = {}
-        for length in np.unique(self.sizes).tolist():
+        for length in np.unique(self.sizes[self.sizes > 1]).tolist():
             items, own = np.flatnonzero(self.sizes == length), np.zeros(len(pairs), bool)
             own[at[size_of == length]] = True
             keys = _keys(self.terms, self.first[items], self.first[items + 1], length, self.walks).T
@@ -110,7 +152,13 @@ class LeakFinder:
         """Text number, item number, edits and first word of each item that a text repeats."""
         terms, first = _terms(data, offsets)
         found = [np.zeros((4, 0), np.int64)]
-        if len(terms) > 1:
+        if len(self.single):
+            words = self.terms[self.first[self.single]]
+            low, high = (np.searchsorted(words, terms, side) for side in ("left", "right"))
+            at = np.repeat(np.arange(len(terms)), high - low)
+            text = np.searchsorted(first, at, "right") - 1
+            found.append(np.stack([text, self.single[ragged(low, high - low)], np.zeros_like(at), at - first[text]]))
+        if len(terms) > 1 and self.by_length:
             pair = self.pairs.find(_pairs(terms))
             hits = np.flatnonzero(pair >= 0)
             text = np.searchsorted(first, hits, "right") - 1
@@ -175,7 +223,7 @@ def _finders(benchmark: DataFrame, item: str, text: str, edits: float, walks: in
             for part, data, offsets in text_blocks(batch, "text"):
                 hashes, first = _terms(data, offsets)
                 for i, name in enumerate(part.column("id").to_pylist()):
-                    if first[i + 1] - first[i] >= LEAST_WORDS:
+                    if first[i + 1] > first[i]:
                         ids.append(name)
                         terms.append(hashes[first[i]:first[i + 1]])
         if ids:
@@ -187,8 +235,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", ite
                text: str = "text", edits: float = EDITS, walks: int = WALKS, cleared: bool = False) -> DataFrame:
     """Add ``leaks`` to every row: the benchmark items that its whole text repeats with at most
     ``edits`` of their words changed, added or dropped, how many those are, and the word at
-    which the matching window begins. Case and punctuation don't count. Items of fewer than
-    five words are not searched for; a null or empty text repeats none."""
+    which the matching window begins. Case and punctuation don't count. An item without any
+    word is not searched for; a null or empty text repeats none."""
     docs = docs.drop("leaks")
     columns = []
     for n, finder in enumerate(_finders(benchmark, item, item_text, edits, walks)):

@@ -75,6 +75,18 @@ def test_edit_distance_inside_a_text():
     assert leaks.edit_distances(pattern, texts).tolist() == [0, 1, 1, 4]
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Photosynthesis"), (3, "水在标准大气压下的沸点是多少度？"),
+                                       (4, "ใครเป็นคนเขียน"), (5, "?!")], "item_id long, text string")
+    texts = ["Ask: who wrote HAMLET, then?", "who wrote it, Hamlet", "photosynthesis", "问题：水在标准大气压下，沸点是多少度？答案是一百度。",
+             "ถามว่าใครเป็นคนเขียนหนังสือ", "水是生命之源", None]
+    found = leaks.with_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()
+    leaked = {r["doc_id"]: [(x["item_id"], x["edits"], x["word"]) for x in r["leaks"]] for r in found}
+    assert leaked[0] == [(1, 0, 1)] and leaked[2] == [(2, 0, 0)]
+    assert [x[:2] for x in leaked[3]] == [(3, 1)] and [x[:2] for x in leaked[4]] == [(4, 0)]
+    assert not leaked[1] and not leaked[5] and not leaked[6]
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
     entries = [("a", "Bad.example", "add", day(10)), ("a", "bad.example", "remove", day(100)), ("a", "bad.example", "add", day(200)),
