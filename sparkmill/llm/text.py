@@ -21,7 +21,11 @@ BLOCK_BYTES = 1 << 19
 SMALL_SIDE_ROWS = 4_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_PRIME = (1 << 31) - 1
+#: Bases of the two polynomials that make up a hash, below the prime.
+_ROOTS = (1_350_490_027, 689_621_133)
+#: Longest text whose sums of byte times power stay below 2^64.
+_EXACT_BYTES = 1 << 24
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 #: True for the white-space bytes that separate words: blank and 0x09 to 0x0D.
@@ -83,30 +87,42 @@ def spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def _power_table(root: int, size: int) -> np.ndarray:
+    """The powers 0, 1, ... of a root modulo the prime; each step doubles the table."""
+    out, step = np.ones(1, np.uint64), root
+    while len(out) < size:
+        out = np.concatenate([out, out * np.uint64(step) % np.uint64(_PRIME)])
+        step = step * step % _PRIME
+    return out
+
+
 class _Powers:
-    """Powers of the hash base and of its inverse, grown as longer blocks come."""
+    """Powers of both roots and of their inverses, grown as longer blocks come."""
 
-    up = np.ones(1, np.uint64)
-    down = np.ones(1, np.uint64)
+    tables: list[tuple[np.ndarray, np.ndarray]] = []
 
     @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) <= n:
-            size = max(n + 1, BLOCK_BYTES + 1)
-            for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-                steps = np.full(size, base)
-                steps[0] = 1
-                setattr(cls, name, np.multiply.accumulate(steps))
-        return cls.up, cls.down
+    def upto(cls, n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        if not cls.tables or len(cls.tables[0][0]) <= n:
+            size = max(n, BLOCK_BYTES) + 1
+            cls.tables = [(_power_table(r, size), _power_table(pow(r, -1, _PRIME), size)) for r in _ROOTS]
+        return cls.tables
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray = SAME) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, after ``fold`` maps every byte. Equal
-    strings get equal hashes wherever they stand."""
-    up, down = _Powers.upto(len(data))
+    strings get equal hashes wherever they stand. Two polynomials modulo a prime keep
+    long, regular strings apart, which a polynomial modulo 2^64 does not."""
+    prime, out = np.uint64(_PRIME), np.zeros(len(starts), np.uint64)
+    values = fold[data].astype(np.uint64) + np.uint64(1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((fold[data].astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    for up, down in _Powers.upto(len(data)):
+        terms = values * up[:len(data)]
+        if len(data) > _EXACT_BYTES:
+            terms %= prime
+        np.cumsum(terms, out=sums[1:])
+        out = (out << np.uint64(32)) + (sums[ends] - sums[starts]) % prime * down[starts] % prime
+    return mix(out)
 
 
 def owners(first: np.ndarray) -> np.ndarray:
