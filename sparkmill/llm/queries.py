@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm import bpe, host_rules, leaks, perplexity, ppm, simhash, token_counts, toxicity, warc
+from sparkmill.llm import bpe, centroids, host_rules, leaks, negatives, perplexity, ppm, simhash, token_counts, toxicity, warc
 from sparkmill.workspace import cut_lineage, run_dir
 
 
@@ -89,3 +89,16 @@ def partial_match_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = ppm.score(docs, docs.where(_fold(10) != 0))
     return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector. Each seventh vector carries the next label, as
+    noise in the labels that mining has to stand."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", shifted.alias("label"))
+    return negatives.hard_negatives(vectors, "vec_id % 50 = 0")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of all vectors, with exact distances and a checksum of every centroid."""
+    return centroids.cluster(_table(spark, folder, "embeddings"))
