@@ -67,6 +67,19 @@ def _best(score: np.ndarray, able: np.ndarray, most: int) -> tuple[np.ndarray, n
     return rows[kept], columns[kept]
 
 
+def _merged(found: list[tuple], names: list[str], most: int) -> pa.Table:
+    """The best ``most`` rows over all blocks of a task for every value of the columns before
+    the last two, which are a row's key and its score."""
+    columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * len(names)
+    *groups, keys, score = columns
+    order = np.lexsort([keys, -score, *groups[::-1]])
+    first = np.ones(len(order), bool)
+    first[1:] = np.any([g[order][1:] != g[order][:-1] for g in groups], axis=0)
+    at = np.arange(len(order))
+    order = order[at - np.maximum.accumulate(np.where(first, at, 0)) < most]
+    return pa.table([c[order] for c in columns], names=names)
+
+
 class _Block:
     """The rows of one side of a task, in the order of their keys."""
 
@@ -94,8 +107,7 @@ def _positives(shape: Shape, most: int):
             able = (c.labels[among, None] == a.labels[at]) & (c.keys[among, None] != a.keys[at])
             row, column = _best(score, able, most)
             found.append((a.keys[at][column], c.keys[among][row], score[row, column].astype(np.int64)))
-        names = ["anchor_id", "positive_id", "positive_score"]
-        return pa.table([np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3, names=names)
+        return _merged(found, ["anchor_id", "positive_id", "positive_score"], most)
 
     return find
 
@@ -118,8 +130,7 @@ def _negatives(shape: Shape, most: int, low: int, high: int):
                 row, column = _best(score[:, has], other[:, has] & inside, most)
                 found.append((a.keys[at][has[column]], ids[mine[column]], limits[mine[column]], c.keys[among][row],
                               score[row, has[column]].astype(np.int64)))
-        names = ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
-        return pa.table([np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 5, names=names)
+        return _merged(found, ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"], most)
 
     return find
 
