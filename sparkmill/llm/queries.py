@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm import bpe, centroids, host_rules, leaks, negatives, perplexity, ppm, simhash, token_counts, toxicity, warc
+from sparkmill.llm import (bpe, centroids, host_rules, leaks, negatives, perplexity, ppm, similar_sets, simhash,
+                           token_counts, toxicity, warc)
 from sparkmill.workspace import cut_lineage, run_dir
 
 
@@ -102,3 +103,8 @@ def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Forty clusters of all vectors, with exact distances and a checksum of every centroid."""
     return centroids.cluster(_table(spark, folder, "embeddings"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return similar_sets.similar_documents(_table(spark, folder, "documents"))
