@@ -36,8 +36,9 @@ _GRAM = np.uint64((1 << _GRAM_BITS) - 1)
 #: Frequencies are counted in this many bins, sent in slices.
 BINS, _SLICE = 1 << 22, 1 << 16
 _PENDING = 1 << 22
-#: n-grams from which a group is cut, into at most ``_PARTS`` parts while they fit a task.
-_CUT, _PARTS, _FIT = 1 << 15, 16, 1 << 22
+#: n-grams from which a group is cut, into at most ``_PARTS`` parts while they fit a task. Every
+#: text goes to as many tasks as its group has parts.
+_CUT, _PARTS, _FIT = 1 << 19, 4, 1 << 22
 _CLASSES = 16
 
 
