@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.functions.columns import md5_bucket, utc_day
-from sparkmill.operators import recommend
+from sparkmill.operators import overlap, recommend
+from sparkmill.operators.rating_model import RatingModel, fit_ratings
 from sparkmill.sources.files import read_newest
 from sparkmill.sources.tables import read_movie_ratings, read_movies
-from sparkmill.workspace import run_dir
+from sparkmill.workspace import run_dir, write_report
 
 SHOWCASE_USERS = (3, 25, 450)
 THRESHOLD = 4.0
@@ -200,6 +201,38 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return known.unionByName(top)
 
 
+def similar_items(positives: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies whose likers overlap most with those of each liked movie, with titles."""
+    titles = movies.select(F.col("item_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    found = overlap.top_overlaps(positives, k).withColumnRenamed("item", "item_id").withColumnRenamed("other", "similar_id")
+    return found.join(titles, "similar_id", "left").select(
+        "item_id", "rank", "similar_id", "similar_title", F.col("common").alias("common_likers"), "similarity")
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who liked this also liked: ten movies for every liked one."""
+    return similar_items(positive_rows(spark, data_dir), read_movies(spark, data_dir))
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and true rating of every held-out pair. The model is saved, and its error is
+    reported beside that of always predicting the mean."""
+    split = split_pairs(latest_ratings(read_movie_ratings(spark, data_dir)).select("user_id", "item_id", "rating"))
+    work = run_dir(spark, "rating_prediction")
+    split.write.partitionBy("split").parquet(os.path.join(work, "ratings"))
+    split = spark.read.schema("user_id long, item_id long, rating double, split string").parquet(os.path.join(work, "ratings"))
+    fit_ratings(split.where("split = 'train'")).save(os.path.join(work, "model"))
+    model = RatingModel.load(spark, os.path.join(work, "model"))
+    path = os.path.join(work, "predictions")
+    model.predict(split.where("split = 'test'").select("user_id", "item_id", "rating")).write.parquet(path)
+    predicted = spark.read.parquet(path)
+    error = lambda guess: F.sqrt(F.avg((F.col("rating") - guess) ** 2))
+    found = predicted.agg(F.count("*").alias("pairs"), error(F.col("prediction")).alias("rmse"),
+                          error(F.lit(model.scale.first()["mean"])).alias("rmse_of_mean")).first()
+    write_report(spark, "rating_prediction", found.asDict())
+    return predicted
+
+
 def top_recommendations(spark: SparkSession, data_dir: str, k: int = 10):
     split, train, model = fitted_recommender(spark, data_dir)
     users = train.select("user_id").distinct()
@@ -403,3 +436,21 @@ def movie_recommendations_warp(spark: SparkSession, data_dir: str, epochs: int =
                  .join(movies.select("item_id", "title"), "item_id", "left")
                  .select("user_id", F.lit("recommended").alias("kind"), "rank", "item_id", "title"))
     return known.unionByName(top)
+
+SIMILAR_MOVIES_SQL = """
+WITH latest AS (
+  SELECT user_id, item_id, arg_max(rating, (rated_at, ingested_at, rating)) AS rating
+  FROM movie_ratings WHERE rating IS NOT NULL GROUP BY ALL),
+likes AS (SELECT user_id, item_id FROM latest WHERE rating >= 4),
+sizes AS (SELECT item_id, count(*) AS n FROM likes GROUP BY ALL),
+pairs AS (
+  SELECT a.item_id, b.item_id AS similar_id, count(*) AS common_likers
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+scored AS (
+  SELECT p.*, common_likers / (x.n + y.n - common_likers)::DOUBLE AS similarity
+  FROM pairs p JOIN sizes x ON x.item_id = p.item_id JOIN sizes y ON y.item_id = p.similar_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_id)::INT AS rank FROM scored)
+SELECT r.item_id, rank, similar_id, title AS similar_title, common_likers, similarity
+FROM ranked r LEFT JOIN movies m ON m.item_id = r.similar_id WHERE rank <= 10
+"""
