@@ -3,9 +3,7 @@
 Each task takes a block of query rows and scores them against the whole
 (normalised) vocabulary matrix, which is broadcast once after a size check;
 only the k best per query leave the task, so no pair table is ever built.
-The approximate mode first ranks candidates on a random low-dimensional
-projection (Johnson-Lindenstrauss) and re-ranks a few candidates per query
-exactly, trading recall for fewer multiply-adds.
+:mod:`sparkmill.operators.vector_index` searches approximately.
 
 A vocabulary larger than the broadcast bound is searched exactly by the
 blocked operator instead, which shuffles blocks of both sides to each other
@@ -28,10 +26,10 @@ MAX_BROADCAST_VALUES = 20_000_000
 
 
 def _matrix(vectors: DataFrame, key: str, vec: str):
-    rows = vectors.select(key, vec).collect()
-    keys = [r[key] for r in rows]
-    mat = np.array([np.asarray(r[vec], dtype=np.float64) for r in rows]) if rows else np.zeros((0, 0))
-    return keys, mat
+    """Keys and vectors as one array, without a Python object for every row's numbers."""
+    rows = vectors.select(key, F.col(vec).cast("array<double>").alias(vec)).toArrow()
+    values = rows.column(vec).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return rows.column(key).to_pylist(), values.reshape(len(rows), -1) if len(rows) else np.zeros((0, 0))
 
 
 def _normalise(mat: np.ndarray) -> np.ndarray:
@@ -41,13 +39,12 @@ def _normalise(mat: np.ndarray) -> np.ndarray:
 
 
 def cosine_top_k(vectors: DataFrame, key: str = "word", vec: str = "vector", k: int = 5,
-                 approximate: bool = False, projected_dims: int = 32, candidates: int = 40,
-                 seed: int = 11, max_broadcast_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+                 max_broadcast_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
     """``key, rank, neighbour, similarity`` for the k most cosine-similar other rows.
 
     Ties are broken by neighbour key. A vocabulary matrix within
     ``max_broadcast_values`` is broadcast; a larger one goes to the exact
-    blocked search (which ignores ``approximate``).
+    blocked search.
     """
     spark = vectors.sparkSession
     count = vectors.count()
@@ -62,17 +59,12 @@ def cosine_top_k(vectors: DataFrame, key: str = "word", vec: str = "vector", k:
     order = np.argsort(np.array(keys, dtype=object), kind="stable")
     keys_sorted = [keys[i] for i in order]
     unit_sorted = unit[order] if len(keys) else unit
-    proj = None
-    if approximate and len(keys):
-        rng = np.random.default_rng(seed)
-        r = rng.normal(size=(unit.shape[1], projected_dims)) / np.sqrt(projected_dims)
-        proj = unit_sorted @ r
-    bc = spark.sparkContext.broadcast((keys_sorted, unit_sorted, proj))
+    bc = spark.sparkContext.broadcast((keys_sorted, unit_sorted))
     index = {w: i for i, w in enumerate(keys_sorted)}
     bc_index = spark.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words_all, u, p = bc.value
+        words_all, u = bc.value
         idx = bc_index.value
         names = np.array(words_all, dtype=object)
         for pdf in batches:
@@ -80,20 +72,6 @@ def cosine_top_k(vectors: DataFrame, key: str = "word", vec: str = "vector", k:
             out_w, out_r, out_n, out_s = [], [], [], []
             for start in range(0, len(qi), 256):
                 block = qi[start:start + 256]
-                if p is not None:
-                    approx_sims = p[block] @ p.T
-                    approx_sims[np.arange(len(block)), block] = -np.inf
-                    c = min(candidates, approx_sims.shape[1] - 1)
-                    if c <= 0:
-                        continue
-                    cand = np.argpartition(-approx_sims, c - 1, axis=1)[:, :c]
-                    sims_c = np.einsum("bd,bcd->bc", u[block], u[cand])
-                    for row, q in enumerate(block):
-                        o = np.lexsort((cand[row], -sims_c[row]))[:k]
-                        for rank, j in enumerate(o, start=1):
-                            out_w.append(names[q]); out_r.append(rank)
-                            out_n.append(names[cand[row][j]]); out_s.append(float(sims_c[row][j]))
-                    continue
                 sims = u[block] @ u.T
                 sims[np.arange(len(block)), block] = -np.inf
                 for row, q in enumerate(block):
@@ -116,15 +94,13 @@ def cosine_top_k(vectors: DataFrame, key: str = "word", vec: str = "vector", k:
     return queries.mapInPandas(score, f"{key} {key_type}, rank int, neighbour {key_type}, similarity double")
 
 
-def exact_similarity(vectors: DataFrame, pairs: DataFrame, key: str = "word", vec: str = "vector") -> DataFrame:
-    """Cosine similarity of given (key, neighbour) pairs, from the vectors table."""
-    v = vectors.select(F.col(key).alias("_k"), F.col(vec).alias("_v"))
-    n = vectors.select(F.col(key).alias("_n"), F.col(vec).alias("_nv"))
-    dot = F.aggregate(F.zip_with("_v", "_nv", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0),
-                      lambda acc, x: acc + x)
-    na = F.sqrt(F.aggregate(F.transform("_v", lambda a: a.cast("double") * a.cast("double")), F.lit(0.0),
-                            lambda acc, x: acc + x))
-    nb = F.sqrt(F.aggregate(F.transform("_nv", lambda a: a.cast("double") * a.cast("double")), F.lit(0.0),
-                            lambda acc, x: acc + x))
+def exact_similarity(queries: DataFrame, pairs: DataFrame, key: str = "word", vec: str = "vector",
+                     others: DataFrame | None = None) -> DataFrame:
+    """``pairs`` (``key, neighbour``) with ``true_similarity``, the cosine of their vectors. The
+    neighbours' vectors are in ``others``, or else in ``queries``, under ``key`` too."""
+    v = queries.select(F.col(key).alias("_k"), F.col(vec).alias("_v"))
+    n = (queries if others is None else others).select(F.col(key).alias("_n"), F.col(vec).alias("_nv"))
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda t, x: t + x)
+    length = F.sqrt(dot("_v", "_v")) * F.sqrt(dot("_nv", "_nv"))
     return (pairs.join(v, pairs[key] == v["_k"]).join(n, pairs["neighbour"] == n["_n"])
-                 .select(*pairs.columns, (dot / (na * nb)).alias("true_similarity")))
+                 .select(*pairs.columns, F.when(length > 0, dot("_v", "_nv") / length).otherwise(0.0).alias("true_similarity")))

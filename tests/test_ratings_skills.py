@@ -116,7 +116,7 @@ def test_synonyms_exact_and_approx(spark, sf001):
             nb, sim = got[(w, rank)]
             assert sim == pytest.approx(sims[i, j], abs=1e-6)
             assert nb == words[j] or sim == pytest.approx(sims[i, idx[nb]], abs=1e-9)
-    approx = neighbours.cosine_top_k(vecs, k=5, approximate=True).collect()
+    approx = s.approximate_synonyms(vecs, run_dir(spark, "index-test")).collect()
     exact_pairs = {(x["word"], x["neighbour"]) for x in exact}
     hits = sum((x["word"], x["neighbour"]) in exact_pairs for x in approx)
     assert hits / len(approx) >= 0.9
