@@ -54,6 +54,26 @@ def fit_indexer(train: DataFrame, columns: list[str], suffix: str = "_code") ->
                          handleInvalid="keep", stringOrderType="frequencyDesc").fit(train)
 
 
+def fold_dictionaries(rows: DataFrame, columns: list[str], fold: str, folds: int) -> list[dict[str, list[str]]]:
+    """For every fold the categories of all other folds, most frequent first, ties alphabetically.
+
+    Categories are counted once, by fold; what the others hold is the total less the fold's own.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns])
+    counts = rows.select(fold, F.inline(pairs)).where("value IS NOT NULL").groupBy(fold, "name", "value").count().collect()
+    total: dict[tuple[str, str], int] = {}
+    own: dict[tuple[int, str, str], int] = {}
+    for at, name, value, n in counts:  # as many rows as the dictionaries of all folds have entries
+        total[name, value] = total.get((name, value), 0) + n
+        own[at, name, value] = n
+    out = []
+    for at in range(folds):
+        rest = {key: n - own.get((at, *key), 0) for key, n in total.items()}
+        order = sorted((key for key, n in rest.items() if n), key=lambda key: (-rest[key], key[1]))
+        out.append({c: [value for name, value in order if name == c] for c in columns})
+    return out
+
+
 def one_hot_array(code: Column, n_codes: int) -> Column:
     """One-hot array of ``n_codes - 1`` doubles that drops the last code.
 
@@ -82,7 +102,8 @@ class Preparation:
 
 def fit_preparation(train: DataFrame, one_hot: list[str] = (), coded: list[str] = (),
                     numeric: list[str] = (), output: str = "features",
-                    max_categories: int | None = None, order: list[str] | None = None) -> Preparation:
+                    max_categories: int | None = None, order: list[str] | None = None,
+                    dictionary: dict[str, list[str]] | None = None) -> Preparation:
     """Fit the feature preparation on training rows only.
 
     ``one_hot`` columns become one-hot slots that drop the last training code
@@ -91,13 +112,15 @@ def fit_preparation(train: DataFrame, one_hot: list[str] = (), coded: list[str]
     doubles. ``order`` lists the input columns in slot order (default: one-hot,
     then coded, then numeric). With ``max_categories`` a vector indexer marks
     slots with at most that many distinct training values as categorical.
+    ``dictionary`` gives the categories of every coded column if they are known already.
     """
     one_hot, coded, numeric = list(one_hot), list(coded), list(numeric)
     stages = []
     labels: dict[str, list[str]] = {}
     to_index = one_hot + [c for c in coded if c not in one_hot]
     if to_index:
-        indexer = fit_indexer(train, to_index)
+        indexer = fit_indexer(train, to_index) if dictionary is None else StringIndexerModel.from_arrays_of_labels(
+            [dictionary[c] for c in to_index], to_index, [f"{c}_code" for c in to_index], handleInvalid="keep")
         stages.append(indexer)
         labels = dict(zip(to_index, [list(x) for x in indexer.labelsArray]))
         indexed = indexer.transform(train)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,6 +54,45 @@ def binary_auc(scored: DataFrame, score: str, label: str = "label") -> float | N
     return evaluator.evaluate(data)
 
 
+def auc_by_group(scored: DataFrame, group: str, score: str = "score", label: str = "label") -> DataFrame:
+    """``group, auc`` for every value of a text column ``group``; null where a class is missing.
+
+    Equal scores count one half. All groups are sorted together in one range-partitioned pass
+    over the distinct scores. Each task counts within its range, and adds what lies before it
+    afterwards, so a group may be spread over any number of tasks. Rows without a score or a
+    label don't count.
+    """
+    name, value = F.col(group).alias("name"), F.col(score).cast("double").alias("value")
+    counts = (scored.select(name, value, F.col(label).cast("double").alias("label")).dropna().groupBy("name", "value")
+              .agg(F.count_if(F.col("label") == 1).alias("high"), F.count_if(F.col("label") == 0).alias("low")))
+
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list] = {}
+        place = 0
+        for batch in batches:
+            names, high, low = (batch.column(c) for c in ("name", "high", "low"))
+            runs = np.array(names.to_pylist(), object)
+            high, low = high.to_numpy().astype(np.float64), low.to_numpy().astype(np.float64)
+            place = batch.column("place")[0].as_py() if len(batch) else place
+            for run in dict.fromkeys(runs):
+                mine = found.setdefault(run, [0.0, 0.0, 0.0])
+                h, n = high[runs == run], low[runs == run]
+                mine[2] += float((h * (mine[1] + np.cumsum(n) - n / 2)).sum())
+                mine[0] += float(h.sum())
+                mine[1] += float(n.sum())
+        columns = list(zip(*found.values())) or [(), (), ()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([place] * len(found), pa.int32()),
+                                          *[pa.array(c, pa.float64()) for c in columns]], names=["name", "place", "high", "low", "above"])
+
+    ordered = counts.repartitionByRange("name", "value").sortWithinPartitions("name", "value")
+    parts = ordered.withColumn("place", F.spark_partition_id()).mapInArrow(within, "name string, place int, high double, low double, above double")
+    before = Window.partitionBy("name").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = F.sum("high") * F.sum("low")
+    return (parts.withColumn("before", F.coalesce(F.sum("low").over(before), F.lit(0.0))).groupBy("name")
+            .agg(F.when(pairs > 0, F.sum(F.col("above") + F.col("high") * F.col("before")) / F.nullif(pairs, F.lit(0.0))).alias("auc"))
+            .withColumnRenamed("name", group))
+
+
 def squared_distance(point, center) -> "F.Column":
     """Squared Euclidean distance between two equal-length array columns."""
     diffs = F.zip_with(point, center, lambda a, b: (a - b) * (a - b))
@@ -85,8 +128,6 @@ def reliability(scored: DataFrame, probability: str = "probability", label: str
     are left out. One partial aggregation, so only ``bins`` rows are shuffled
     per task.
     """
-    from pyspark.sql import Window
-
     p = F.col(probability).cast("double")
     b = F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1)).cast("int")
     per_bin = (scored.where(p.isNotNull() & F.col(label).isNotNull())

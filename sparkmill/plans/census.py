@@ -241,15 +241,9 @@ def census_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 
 def census_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of each numeric attribute alone, for high over low income."""
-    df = clean_rows(spark, data_dir).select(*NUMERIC_COLUMNS, "label").persist()
-    try:
-        rows = []
-        for c in NUMERIC_COLUMNS:
-            part = df.where(F.col(c).isNotNull()).select(F.col(c).cast("double").alias("score"), "label")
-            rows.append((c, metrics.binary_auc(part, "score")))
-    finally:
-        df.unpersist()
-    return spark.createDataFrame(rows, "feature string, auc double")
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("score")) for c in NUMERIC_COLUMNS])
+    found = metrics.auc_by_group(clean_rows(spark, data_dir).select(F.inline(pairs), "label"), "feature")
+    return spark.createDataFrame([(c,) for c in NUMERIC_COLUMNS], "feature string").join(found, "feature", "left")
 
 
 def census_numeric_quantiles(spark: SparkSession, data_dir: str,

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.operators import metrics
-from sparkmill.operators.features import Preparation, fit_preparation
+from sparkmill.operators.features import Preparation, fit_preparation, fold_dictionaries
 from sparkmill.plans.census import (VECTOR_CODED, VECTOR_SLOTS, clean_table, coded_vector_rows,
                                     fit_set_a, model_rows)
 from sparkmill.sources.files import read_input
@@ -395,6 +396,47 @@ def census_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
         table, "model string, test_rows bigint, accuracy double, auc double, rank int, is_best boolean")
 
 
+def census_tree_cross_validation(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (1, 2, 3, 5, 8, 10), folds: int = 5
+                                 ) -> DataFrame:
+    """Mean AUC of the income tree at several depth limits, by cross-validation on training rows.
+
+    The best depth is fitted again to all training rows; that model is saved and its AUC on the
+    test side reported. A fold without both classes isn't judged.
+    """
+    rows = model_rows(spark, data_dir)
+    train, test = _train_test(rows)
+    train = train.withColumn("fold", F.col("bucket") % folds).select("fold", "label", "workclass", "age", "hours_per_week").persist()
+    seen = {(r["fold"], r["label"]): r["count"] for r in train.groupBy("fold", "label").count().collect()}
+    tree = lambda depth: DecisionTreeClassifier(maxDepth=depth, impurity="gini", seed=MODEL_SEED)
+    judged: list[DataFrame] = []
+    for fold, categories in enumerate(fold_dictionaries(train, ["workclass"], "fold", folds)):
+        own, others = train.where(F.col("fold") == fold), train.where(F.col("fold") != fold)
+        if not all(any(n for (f, y), n in seen.items() if f != fold and y == label) for label in (0.0, 1.0)):
+            judged += [own.select(F.lit(str(d)).alias("depth"), F.lit(fold).alias("fold"), "label", F.lit(0.0).alias("score")) for d in depths]
+            continue  # a tree of one class scores all rows alike
+        prep = fit_preparation(others, one_hot=["workclass"], numeric=["age", "hours_per_week"], dictionary={**categories})
+        vectors = prep.transform(others).select("label", "features").persist()
+        for depth in depths:
+            scored = tree(depth).fit(vectors).transform(prep.transform(own))
+            judged.append(scored.select(F.lit(str(depth)).alias("depth"), F.lit(fold).alias("fold"), "label", _class1().alias("score")))
+        vectors.unpersist()
+    found = metrics.auc_by_group(reduce(DataFrame.unionByName, judged).withColumn("run", F.concat_ws(" ", "depth", "fold")), "run").collect()
+    train.unpersist()
+    aucs = {depth: [r["auc"] for r in found if r["run"].split()[0] == str(depth) and r["auc"] is not None] for depth in depths}
+    means = {depth: sum(a) / len(a) if a else None for depth, a in aucs.items()}
+    order = sorted(depths, key=lambda d: (means[d] is None, -(means[d] or 0.0), d))
+    everything = rows.where("split = 'train'")
+    if all(any(n for (_, y), n in seen.items() if y == label) for label in (0.0, 1.0)):
+        prep = fit_set_a(everything)
+        best = PipelineModel([*prep.model.stages, tree(order[0]).fit(prep.transform(everything))])
+        path = os.path.join(run_dir(spark, "census_tree_cross_validation"), "model")
+        best.save(path)
+        out = PipelineModel.load(path).transform(test).select("label", _class1().alias("score"))
+        write_report(spark, "census_tree_cross_validation", {"max_depth": order[0], "test_auc": metrics.binary_auc(out, "score")})
+    table = [(d, len(aucs[d]), means[d], order.index(d) + 1, d == order[0]) for d in depths]
+    return spark.createDataFrame(table, "max_depth int, folds int, mean_auc double, rank int, is_best boolean")
+
+
 def census_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Reliability of the high-income probability of four income classifiers on the
     same split: per probability decile, predicted mean against observed rate.

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmill.operators.features import keyed_split
+from sparkmill.operators.least_squares import moments, penalised_fit, root_mean_squared_error
 from sparkmill.operators.linear import fit_lines
 from sparkmill.sources.files import register_table
 from sparkmill.sources.files import read_input
@@ -126,6 +128,34 @@ def price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements that recompute the tables above from the raw export.
+def factor_coefficients(clean: DataFrame, penalties: tuple[float, ...] = SWEEP) -> DataFrame:
+    """``reg_param, term, coefficient, train_rmse, test_rmse``: price explained by population, size
+    rank and state, with errors on regions held out by their id.
+
+    The state with the fewest training regions is the one that others are compared with.
+    """
+    rows = keyed_split(clean, "region_id").select("region_id", "state_code", "popest2014", "size_rank", "median2015", "split")
+    counts = dict(rows.where("split = 'train'").groupBy("state_code").count().collect())  # a row for each state
+    states = sorted(sorted(counts, reverse=True), key=counts.get)
+    others = sorted(states[1:])
+    terms = ["popest2014", "size_rank", *[f"state={s}" for s in others]]
+    values = F.array(*[F.col(c).cast("double") for c in ("popest2014", "size_rank")],
+                     *[(F.col("state_code") == s).cast("double") for s in others], F.col("median2015"))
+    sides = moments(rows.select(values.alias("values"), F.col("split").alias("side")))
+    found = []
+    for penalty in penalties if "train" in sides else ():
+        fit = penalised_fit(sides["train"], penalty)
+        errors = [root_mean_squared_error(sides[side], *fit) if side in sides else None for side in ("train", "test")]
+        found += [(float(penalty), term, float(c), *errors) for term, c in zip(["intercept", *terms], [fit[0], *fit[1]])]
+    return clean.sparkSession.createDataFrame(
+        found, "reg_param double, term string, coefficient double, train_rmse double, test_rmse double")
+
+
+def price_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What population, size rank and state say about the price, at five penalties."""
+    return factor_coefficients(price_rows(spark, data_dir))
+
+
 CLEAN_PRICES_SQL = """
 SELECT DISTINCT region_id, trim(region_name) AS region_name, state_code, size_rank, popest2014, median2015
 FROM metro_prices WHERE popest2014 IS NOT NULL AND median2015 IS NOT NULL
