@@ -8,6 +8,7 @@ r"""Command-line entry for the batch and streaming jobs.
     python -m sparkmill.jobs train --input loans.csv --kind tree --label paid --key loan_id \
         --categories region,purpose --numbers amount,rate --settings '{"maxDepth": 3}' --output model/
     python -m sparkmill.jobs score --input new_loans.csv --model model/ --output scores/
+    python -m sparkmill.jobs import-csv --input people.csv --columns "id long, age int" --key id --output people/
     python -m sparkmill.jobs stream-census --landing in/ --model out/ --output scores/ --checkpoint ck/
 
 Inputs that end in .csv are read as CSV with a header, others as Parquet.
@@ -57,6 +58,10 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("score", help="score a table with a saved model")
     for name in ("input", "model", "output"):
         p.add_argument(f"--{name}", required=True)
+    p = sub.add_parser("import-csv", help="import a CSV file against declared columns and refuse damaged records")
+    for name in ("input", "output", "key"):
+        p.add_argument(f"--{name}", required=True)
+    p.add_argument("--columns", required=True, help='names and types, such as "id long, age int"')
     p = sub.add_parser("stream-census", help="score census deliveries as they arrive")
     p.add_argument("--landing", required=True)
     p.add_argument("--model", required=True)
@@ -101,6 +106,14 @@ def main(argv: list[str] | None = None) -> None:
         from sparkmill.plans.learners import score_table
 
         print(export_table(score_table(read_input(spark, args.input), args.model), args.output))
+    elif args.job == "import-csv":
+        from pyspark.sql import functions as F
+        from pyspark.sql.types import StructType
+
+        from sparkmill.sources.csv_import import import_csv
+
+        records = import_csv(spark, args.input, StructType.fromDDL(args.columns), args.key, args.output)
+        print(json.dumps(records.agg(F.count("*").alias("records"), F.count("reason").alias("refused")).first().asDict()))
     elif args.job == "stream-census":
         from sparkmill.streaming.jobs import score_census_stream
 

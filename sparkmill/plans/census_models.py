@@ -23,12 +23,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkmill.operators import metrics
 from sparkmill.operators.features import Preparation, fit_preparation, fold_dictionaries
-from sparkmill.plans.census import (VECTOR_CODED, VECTOR_SLOTS, clean_table, coded_vector_rows,
+from sparkmill.plans.census import (VECTOR_CODED, VECTOR_SLOTS, clean_census, clean_table, coded_vector_rows,
                                     fit_set_a, model_rows)
-from sparkmill.sources.files import read_input
+from sparkmill.plans.learners import fit_model, with_prediction
+from sparkmill.sources.files import export_table, read_csv, read_input
+from sparkmill.sources.tables import CENSUS_SCHEMA
 from sparkmill.workspace import run_dir, write_report
 
 MODEL_SEED = 1
@@ -396,6 +399,24 @@ def census_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
         table, "model string, test_rows bigint, accuracy double, auc double, rank int, is_best boolean")
 
 
+def income_from_csv(spark: SparkSession, train_path: str, score_path: str, out_dir: str, label: str = "income",
+                    categories: tuple[str, ...] = ("workclass", "sex", "education", "occupation"),
+                    numbers: tuple[str, ...] = ("age", "fnlwgt", "education_num", "hours_per_week"), max_depth: int = 3) -> DataFrame:
+    """Job: clean the responses in one CSV file, fit and save a tree, and score another file with it.
+
+    ``record_id, label, prediction, probability`` of every valid response of the second file, as
+    written to ``out_dir/scores`` in CSV. The accuracy is reported.
+    """
+    clean = lambda path: clean_census(read_csv(spark, path, CENSUS_SCHEMA))
+    fit_model(clean(train_path), "tree", label, list(categories), list(numbers), maxDepth=max_depth).save(os.path.join(out_dir, "model"))
+    scored = with_prediction(clean(score_path), PipelineModel.load(os.path.join(out_dir, "model")), "probability")
+    path = export_table(scored.select("record_id", F.col(label).alias("label"), F.col("predicted").alias("prediction"), "probability"),
+                        os.path.join(out_dir, "scores"), "csv")
+    written = read_csv(spark, path, StructType.fromDDL("record_id long, label string, prediction string, probability double"))
+    write_report(spark, "income_from_csv", {"accuracy": metrics.accuracy(written)}, os.path.join(out_dir, "report"))
+    return written
+
+
 def census_tree_cross_validation(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (1, 2, 3, 5, 8, 10), folds: int = 5
                                  ) -> DataFrame:
     """Mean AUC of the income tree at several depth limits, by cross-validation on training rows.

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes, RandomForestClassifier)
 from pyspark.ml.feature import Imputer, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,8 @@ def fit_model(train: DataFrame, kind: str, label: str, categories: list[str], nu
             return PipelineModel(stages + [REGRESSORS[kind](**columns, **settings).fit(rows)])
         classes = StringIndexer(inputCol="_text", outputCol="_label").fit(rows.withColumn("_text", F.col(label).cast("string")))
         rows = classes.transform(rows.withColumn("_text", F.col(label).cast("string")))
+        if hasattr(CLASSIFIERS[kind], "probabilityCol"):
+            columns["probabilityCol"] = "_probability"
         model = CLASSIFIERS[kind](**columns, **settings).fit(rows)
         return PipelineModel(stages + [model, IndexToString(inputCol="_prediction", outputCol="predicted",
                                                             labels=list(classes.labels))])
@@ -55,9 +58,12 @@ def fit_model(train: DataFrame, kind: str, label: str, categories: list[str], nu
         train.unpersist()
 
 
-def with_prediction(table: DataFrame, model: PipelineModel) -> DataFrame:
-    """The columns of ``table`` and ``predicted``."""
-    return model.transform(table).select(*[F.col(f"`{c}`") for c in table.columns], "predicted")
+def with_prediction(table: DataFrame, model: PipelineModel, probability: str | None = None) -> DataFrame:
+    """The columns of ``table`` and ``predicted``; with ``probability`` also a column of that name for
+    the predicted class's probability, which classifiers other than ``svm`` have."""
+    scored = model.transform(table)
+    more = [F.array_max(vector_to_array("_probability")).alias(probability)] if probability else []
+    return scored.select(*[F.col(f"`{c}`") for c in table.columns], "predicted", *more)
 
 
 def train_model(table: DataFrame, out_dir: str, kind: str, label: str, key: str, categories: list[str],
