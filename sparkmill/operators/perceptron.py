@@ -1,58 +1,59 @@
-"""Mistake-driven linear classifier trained with batch perceptron passes.
-
-The classic perceptron updates after every row, which is sequential. The
-batch rule adds up the corrections of all misclassified rows in one
-distributed aggregation per pass and keeps the weights with the fewest
-mistakes seen so far (the pocket rule), so each pass is one scan of the data.
-Features are centred and scaled first, which makes the passes converge much
-faster; the final rule is mapped back to the original units, so the margin is
-an affine function of the raw features.
+"""Mistake-driven linear classifier.
+
+Features are centred and scaled first, which makes it learn much faster; the final rule is
+mapped back to the original units, so the margin is an affine function of the raw features.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def fit_batch_perceptron(df: DataFrame, label: str, features: list[str], passes: int = 10,
-                         rate: float = 1.0) -> tuple[list[float], float]:
-    """Weights and bias in original units, for ``label`` 1.0 (positive) vs anything else."""
-    stats = df.agg(*[F.avg(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)],
-                   *[F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}") for i, f in enumerate(features)],
-                   F.count(F.lit(1)).alias("n")).first()
-    n = stats["n"] or 1
-    mu = [stats[f"m{i}"] or 0.0 for i in range(len(features))]
-    sd = [stats[f"s{i}"] or 1.0 for i in range(len(features))]
-    z = [(F.col(f).cast("double") - F.lit(mu[i])) / F.lit(sd[i]) for i, f in enumerate(features)]
-    y = F.when(F.col(label) == 1.0, F.lit(1.0)).otherwise(F.lit(-1.0))
-    data = df.select(*[c.alias(f"z{i}") for i, c in enumerate(z)], y.alias("y")).persist()
-    w = [0.0] * len(features)
-    b = 0.0
-    best = (None, list(w), b)
-    try:
-        for _ in range(passes):
-            m = sum((F.col(f"z{i}") * F.lit(w[i]) for i in range(len(features))), F.lit(b))
-            wrong = (F.col("y") * m) <= 0
-            row = data.agg(F.sum(wrong.cast("long")).alias("errors"),
-                           *[F.sum(F.when(wrong, F.col("y") * F.col(f"z{i}")).otherwise(0.0)).alias(f"g{i}")
-                             for i in range(len(features))],
-                           F.sum(F.when(wrong, F.col("y")).otherwise(0.0)).alias("gb")).first()
-            errors = row["errors"] or 0
-            if best[0] is None or errors < best[0]:
-                best = (errors, list(w), b)
-            if errors == 0:
-                break
-            w = [w[i] + rate * (row[f"g{i}"] or 0.0) / n for i in range(len(features))]
-            b = b + rate * (row["gb"] or 0.0) / n
-    finally:
-        data.unpersist()
-    _, w, b = best
-    raw_w = [w[i] / sd[i] for i in range(len(features))]
-    raw_b = b - sum(w[i] * mu[i] / sd[i] for i in range(len(features)))
-    return raw_w, raw_b
+from sparkmill.workspace import cut_lineage
 
 
 def margin(weights: list[float], bias: float, features: list[str]) -> Column:
     """w . x + b over the raw feature columns."""
     return sum((F.col(f).cast("double") * F.lit(w) for f, w in zip(features, weights)), F.lit(bias))
+
+
+def fit_mixed_perceptron(df: DataFrame, label: str, features: list[str], passes: int = 10) -> tuple[list[float], float]:
+    """Weights and bias in original units from true perceptron updates, one row after the other.
+
+    In each pass every partition starts from the shared weights and corrects them at each of its
+    mistakes; the results are averaged by the number of mistakes (McDonald, Hall and Mann, 2010).
+    Data that a line can part is learnt without error after enough passes, however it is spread.
+    The weights with the fewest mistakes over a whole pass of all rows are kept.
+    """
+    d = len(features)
+    stats = df.agg(*[f(F.col(c).cast("double")) for c in features for f in (F.avg, F.stddev_pop)]).first()
+    middle, spread = np.array([x or 0.0 for x in stats[::2]]), np.array([x or 1.0 for x in stats[1::2]])
+    rows = cut_lineage(df.select(*[F.col(c).cast("double") for c in features], F.when(F.col(label) == 1.0, 1.0).otherwise(-1.0).alias("sign")).dropna())
+    shared, best = np.zeros(d + 1), (np.inf, np.zeros(d + 1))
+    for _ in range(passes + 1):
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            own, before, mistakes = shared.tolist(), 0, 0
+            for batch in batches:
+                table = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) if len(batch) else np.zeros((0, d + 1))
+                x = np.column_stack([(table[:, :d] - middle) / spread, np.ones(len(table))])
+                before += int((table[:, d] * (x @ shared) <= 0).sum())
+                for row, sign in zip(x.tolist(), table[:, d].tolist()):
+                    if sign * sum(a * b for a, b in zip(own, row)) <= 0:
+                        own = [a + sign * b for a, b in zip(own, row)]
+                        mistakes += 1
+            weighted = [float(mistakes), float(before), *(mistakes * w for w in own)]
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in weighted], names=[f"s{i}" for i in range(d + 3)])
+
+        found = rows.mapInArrow(learn, ", ".join(f"s{i} double" for i in range(d + 3))).agg(*[F.sum(f"s{i}") for i in range(d + 3)]).first()
+        mistakes, before, *mixed = [x or 0.0 for x in found]
+        if before < best[0]:
+            best = before, shared
+        if not mistakes:
+            break
+        shared = np.array(mixed) / mistakes
+    weights = best[1][:d] / spread
+    return weights.tolist(), float(best[1][d] - weights @ middle)

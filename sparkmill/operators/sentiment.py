@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions.columns import words
 
-MAX_INLINE_WORDS = 100_000
+#: Planning time grows with the square of the literals in a plan: 2,000 words take 16 seconds.
+MAX_INLINE_WORDS = 200
 
 
 def lexicon_entries(lexicon: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -164,7 +164,7 @@ def measurements_tree_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perceptron_scores(df: DataFrame, passes: int = 10) -> DataFrame:
     data = _binary(df)
-    w, b = perceptron.fit_batch_perceptron(data, "y", FEATURES, passes=passes)
+    w, b = perceptron.fit_mixed_perceptron(data, "y", FEATURES, passes=passes)
     margin = perceptron.margin(w, b, FEATURES)
     return data.select("sample_id", "label", margin.alias("margin"), _as_label(margin > 0).alias("prediction"))
 
@@ -173,26 +173,15 @@ def measurements_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     return perceptron_scores(measurement_rows(spark, data_dir))
 
 
-def kernel_svm_scores(df: DataFrame, components: int = 128, c: float = 1.0, seed: int = 7) -> DataFrame:
-    """RBF-kernel SVM approximated by random Fourier features and a linear SVM.
-
-    gamma = 1 / (3 * variance of all feature values pooled), the usual default.
-    The penalty is C = 1 (regParam = 1 / (C n)). The linear SVM standardises the
-    Fourier features internally (Spark's default): with a small gamma they vary
-    little, and unscaled they would be penalised far more than the kernel
-    machine penalises its dual weights.
-    """
+def kernel_svm_scores(df: DataFrame, c: float = 1.0) -> DataFrame:
+    """RBF-kernel SVM with penalty ``c``; gamma = 1 / (3 * variance of all feature values pooled),
+    the usual default."""
     data = _binary(df)
     pooled = data.select(F.explode(F.array(*[F.col(f).cast("double") for f in FEATURES])).alias("v")) \
         .agg(F.var_pop("v").alias("v")).first()["v"]
     gamma = 1.0 / (len(FEATURES) * pooled) if pooled else 1.0
-    feats = kernel.random_fourier_features(data, FEATURES, gamma, components, seed).persist()
-    n = feats.count()
-    model = LinearSVC(labelCol="y", featuresCol="rff", regParam=1.0 / (c * max(n, 1)),
-                      standardization=True, maxIter=30).fit(feats)
-    score = vector_to_array(F.col("rawPrediction")).getItem(1)
-    return model.transform(feats).select("sample_id", "label", score.alias("score"),
-                                         _as_label(score > 0).alias("prediction"))
+    score = kernel.fit_kernel_machine(data, "y", FEATURES, gamma, c).score()
+    return data.select("sample_id", "label", score.alias("score")).withColumn("prediction", _as_label(F.col("score") > 0))
 
 
 def measurements_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
