@@ -1,7 +1,7 @@
 """Near copies by the Jaccard similarity of their word n-grams, found by a prefix-filtered join.
 
-If every text lists its n-grams rarest first, two similar texts share one near the start, in
-their prefixes. A prefix n-gram that several texts hold puts them all into the group of its
+If every text lists its n-grams rarest first, two similar texts share several near the start, in
+their prefixes. Texts that share fewer with all others are similar to none. A prefix n-gram that several texts hold puts them all into the group of its
 longest text. Groups are few, as the n-grams that near copies share mostly lead to the same
 longest text. Within a group three filters come before a pair is compared in full:
 
@@ -40,6 +40,9 @@ _PENDING = 1 << 22
 #: text goes to as many tasks as its group has parts.
 _CUT, _PARTS, _FIT = 1 << 19, 4, 1 << 22
 _CLASSES = 16
+#: Percent of a text's n-grams that it must share within the prefix. A higher value makes prefixes
+#: longer, but leaves out more texts that share a few n-grams by chance.
+SHARED = 10
 
 
 def gram_sets(data: np.ndarray, offsets: np.ndarray, words: int, levels: np.ndarray | None = None
@@ -80,9 +83,15 @@ def _blocks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch,
             yield rows.slice(at, _TEXTS), data[part[0]:part[-1]], part - part[0]
 
 
+def least_shared(n: np.ndarray) -> np.ndarray:
+    """How many n-grams of its prefix a text of ``n`` must share with a similar one of no more."""
+    return np.maximum(1, n * SHARED // 100)
+
+
 def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
-    """Of how many n-grams, the rarest ones, similar texts must share one."""
-    return n - -(-n * percent // 100) + 1
+    """How many of its ``n`` n-grams, the rarest ones, make up a text's prefix. If the rarest k that
+    two similar texts share are followed by all others they share, they lie this early in both."""
+    return n - -(-n * percent // 100) + least_shared(n)
 
 
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
@@ -254,8 +263,13 @@ def similar_links(docs: DataFrame, words: int, percent: int, levels: np.ndarray)
     prefixes = spark.read.parquet(path)
     longest = F.max(F.col("n") * F.lit(1 << 32) + F.pmod(F.xxhash64("id"), F.lit(1 << 32)))
     shared = prefixes.groupBy("gram").agg(longest.alias("group"), F.count("*").alias("texts")).where("texts > 1")
-    members = cut_lineage(prefixes.join(shared.select("gram", "group"), "gram").groupBy("id").agg(
-        F.max("n").alias("n"), F.sort_array(F.collect_set("group")).alias("groups")))  # one for each prefix n-gram at most
+    members = prefixes.join(shared.select("gram", "group"), "gram").groupBy("id").agg(
+        F.max("n").alias("n"), F.count("*").alias("shared"), F.collect_set("group").alias("groups"))  # one for each prefix n-gram at most
+    shortest = F.ceil(F.col("n") * percent / 100)  # of the texts that may be similar
+    members = cut_lineage(members.where(F.col("shared") >= F.floor(shortest * SHARED / 100)).select("id", "n", F.explode("groups").alias("group")))
+    alone = members.groupBy("group").agg(F.count("*").alias("texts")).where("texts = 1")
+    members = cut_lineage(members.join(alone, "group", "left_anti").groupBy("id").agg(
+        F.max("n").alias("n"), F.sort_array(F.collect_list("group")).alias("groups")))
     total = F.sum("n")
     parts = F.greatest(F.ceil(total / _FIT), F.least(F.lit(_PARTS), F.ceil(total / _CUT))).cast("int")
     large = broadcast_if_small(members.select("n", F.explode("groups").alias("group")).groupBy("group")
