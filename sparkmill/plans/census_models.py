@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkmill.operators import metrics
+from sparkmill.operators.clusters import clustering_costs, fit_centers, weighted_sample
 from sparkmill.operators.features import Preparation, fit_preparation, fold_dictionaries
 from sparkmill.plans.census import (VECTOR_CODED, VECTOR_SLOTS, clean_census, clean_table, coded_vector_rows,
                                     fit_set_a, model_rows)
@@ -544,17 +545,19 @@ def census_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(2, 9)) -> DataFrame:
-    """Cost and smallest cluster of k-means for each k, over one cached copy of the points."""
+    """Cost and smallest cluster of k-means for each k, both over all points.
+
+    Two clusters are those of ``census_kmeans``; larger numbers are fitted to one weighted
+    sample of the points, so that the table isn't read again for each of their iterations.
+    """
     points = kmeans_points(spark, data_dir).persist()
     try:
-        rows = []
-        for k in ks:
-            model = fit_kmeans(points, k=k)
-            summary = model.summary
-            rows.append((k, float(summary.trainingCost), int(min(summary.clusterSizes))))
+        full = {k: [c.tolist() for c in fit_kmeans(points, k=k).clusterCenters()] for k in ks if k == 2}
+        rest = fit_centers(weighted_sample(points, "record_id"), [k for k in ks if k != 2])
+        costs = clustering_costs(points, full | rest)
     finally:
         points.unpersist()
-    return spark.createDataFrame(rows, "k int, cost double, smallest_cluster bigint")
+    return spark.createDataFrame([(k, *costs[k]) for k in ks], "k int, cost double, smallest_cluster bigint")
 
 
 def bisecting_points(spark: SparkSession, data_dir: str) -> DataFrame:
