@@ -54,16 +54,17 @@ def screen(captures: DataFrame, entries: DataFrame, key: str = "page_id", url: s
     are the lists and rules that covered its URL when it was fetched, sorted. A capture
     without a readable URL or a time matches nothing.
 
-    Intervals are dealt out by rule and month, so a host with very many captures is spread
+    Intervals are dealt out by rule and each month that has captures, so a host with very many captures is spread
     over the months of its captures, and one with a long history is compared month by month.
     """
     rows = captures.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(fetched_at).alias("_at"))
-    last = rows.agg(F.max(_month(F.col("_at")))).first()[0] or 0
-    begun = _month(F.col("valid_from"))
-    over = F.least(F.coalesce(_month(F.col("valid_to")), F.lit(last)), F.lit(last))
+    # at most 120,000 months fit a timestamp; one text literal keeps the plan small
+    months = [r[0] for r in rows.where("_at IS NOT NULL").select(_month(F.col("_at"))).distinct().collect()]
+    seen = F.split(F.lit(",".join(map(str, sorted(months)))), ",").cast("array<int>") if months else F.array().cast("array<int>")
+    begun, over = _month(F.col("valid_from")), _month(F.col("valid_to"))
     spans = broadcast_if_small(
-        validity(entries).where(begun <= last)
-        .withColumn("_month", F.explode(F.sequence(begun, F.greatest(begun, over)))), LISTED_MONTHS)
+        validity(entries).withColumn("_month", F.explode(F.filter(
+            seen, lambda month: (month >= begun) & (over.isNull() | (month <= over))))), LISTED_MONTHS)
     asked = rows.where("_at IS NOT NULL").select("_key", "_at", _month(F.col("_at")).alias("_month"),
                                                  F.explode(rule_keys(F.col("_url"))).alias("rule"))
     found = (asked.join(spans, ["rule", "_month"])

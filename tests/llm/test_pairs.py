@@ -105,6 +105,23 @@ def test_captures_meet_the_list_of_their_day(spark):
     assert url_lists.screen(rows, table.limit(0)).where("blocked").count() == 0
 
 
+def test_screening_equals_brute_force(spark):
+    rng = np.random.default_rng(8)
+    start = dt.datetime(2020, 1, 1)
+    date = lambda: start + dt.timedelta(days=int(rng.integers(0, 900)))
+    entries = sorted({(f"r{rng.integers(6)}.example", date()): ("add", "remove")[rng.integers(2)] for _ in range(60)}.items())
+    captures = [(i, f"r{rng.integers(8)}.example", date()) for i in range(300)] + [(300, "r1.example", dt.datetime(9998, 1, 1))]
+    table = spark.createDataFrame([("a", rule, action, at) for (rule, at), action in entries] * 2,  # every entry twice
+                                  "list string, rule string, action string, dated timestamp")
+    rows = spark.createDataFrame([(i, f"http://www.{host}/", at, "x") for i, host, at in captures],
+                                 "page_id long, url string, fetched_at timestamp, rule string")
+    want = {}
+    for i, host, at in captures:
+        before = [action for (rule, dated), action in entries if rule == host and dated <= at]
+        want[i] = bool(before) and before[-1] == "add"
+    assert {r["page_id"]: r["blocked"] for r in url_lists.screen(rows, table).collect()} == want
+
+
 def test_pages_survive_the_archive(spark):
     pages = [(i, f"http://h.example/{i}", f"<p>{i}</p>" * 300) for i in range(40)]
     pages += [(100 + i, "http://h.example/same", "<b>é</b>" * 200) for i in range(30)] + [(200, None, None), (201, "u", ""), (202, "u", "")]
