@@ -6,8 +6,9 @@ and the mention of a group, where neither term alone is.
 
 Terms are runs of letters and digits in lower case, counted once a text and hashed to 2^18
 numbers. The model is fitted on at most ``SAMPLE`` labelled texts, chosen by a hash of their
-key. Of the terms in them it keeps the ``TERMS`` that tell most about the label by a
-chi-square test, if they pass a threshold that grows with the number of terms tried.
+key. It keeps every term in them that tells about the label, either by itself or among the
+texts that hold another term, by tests whose thresholds grow with the number of terms or pairs
+tried. Pairs are tried among the ``COMMON`` terms that most texts of the sample hold.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from sparkmill.llm.text import LOWER, NOT_ALNUM, add_columns, broadcast_if_small
 
 BITS = 18
 SAMPLE = 20_000
-TERMS = 512
+COMMON = 4096
 FACTORS = 8
 
 
@@ -90,6 +91,37 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     return _train(toxic, of, term, steps, rate, decay)
 
 
+def _telling_pairs(toxic: np.ndarray, of: np.ndarray, term: np.ndarray, seen: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Terms of pairs in which one, that isn't ``alone`` in telling the label, tells it among
+    the texts that hold the other (likelihood-ratio test, which rare pairs don't inflate)."""
+    common = np.argsort(-seen, kind="stable")[:COMMON]
+    common = common[seen[common] > 1]
+    size = len(common)
+    place = np.full(len(seen), -1, np.int32)
+    place[common] = np.arange(size)
+    both, bad = np.zeros((size, size), np.float32), np.zeros((size, size), np.float32)
+    for begin in range(0, len(toxic), 2048):  # texts that hold both terms, and toxic ones among them
+        part = slice(*np.searchsorted(of, [begin, begin + 2048]))
+        column, row = place[term[part]], of[part] - begin
+        held = np.zeros((min(2048, len(toxic) - begin), size), np.float32)
+        held[row[column >= 0], column[column >= 0]] = 1
+        both += held.T @ held
+        marked = held[toxic[begin:begin + 2048] == 1]
+        bad += marked.T @ marked
+    xlogx = lambda x: x * np.log(np.maximum(x, 1))
+    limit, found = 2 * np.log(max(2, size * size)), np.zeros(size, bool)
+    for begin in range(0, size, 256):
+        rows = np.arange(begin, min(begin + 256, size))
+        n, t = both[rows].astype(np.float64), bad[rows].astype(np.float64)
+        all_n, all_t = both[rows, rows].astype(np.float64)[:, None], bad[rows, rows].astype(np.float64)[:, None]
+        ratio = 2 * (xlogx(t) + xlogx(n - t) + xlogx(all_t - t) + xlogx(all_n - n - all_t + t) + xlogx(all_n)
+                     - xlogx(n) - xlogx(all_n - n) - xlogx(all_t) - xlogx(all_n - all_t))
+        tells = (ratio > limit) & ~alone[common]
+        found[rows] |= tells.any(1)
+        found |= tells.any(0)
+    return common[found]
+
+
 def _train(toxic: np.ndarray, of: np.ndarray, term: np.ndarray, steps: int, rate: float, decay: float
            ) -> ToxicityModel:
     n, positive = len(toxic), toxic.sum()
@@ -100,8 +132,8 @@ def _train(toxic: np.ndarray, of: np.ndarray, term: np.ndarray, steps: int, rate
     both = np.bincount(term, toxic[of], 1 << BITS)
     spread = seen * (n - seen) * positive * (n - positive)
     tells = np.divide(n * (both * n - seen * positive) ** 2, spread, out=np.zeros_like(seen), where=spread > 0)
-    best = np.argsort(-tells, kind="stable")[:TERMS]
-    best = best[tells[best] > 2 * np.log(max(2, np.count_nonzero(seen)))]
+    alone = tells > 2 * np.log(max(2, np.count_nonzero(seen)))
+    best = np.union1d(np.flatnonzero(alone), _telling_pairs(toxic, of, term, seen, alone))
     place[best] = np.arange(len(best))
     held = place[term] >= 0
     of, term = of[held], place[term[held]]
