@@ -25,7 +25,8 @@ from sparkmill.llm.text import LOWER, NOT_ALNUM, add_columns, broadcast_if_small
 
 BITS = 18
 SAMPLE = 20_000
-COMMON = 4096
+COMMON = 2048
+BATCH = 2048  # texts in one training step
 FACTORS = 8
 
 
@@ -142,7 +143,12 @@ def _train(toxic: np.ndarray, of: np.ndarray, term: np.ndarray, steps: int, rate
     bias[0] = np.log(positive / (n - positive))
     values = [bias, weights, factors]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    for step in range(1, steps + 1):  # Adam over all chosen texts
+    parts = -(-n // BATCH)
+    chosen = [of % parts == part for part in range(parts)]
+    batches = [(toxic[part::parts], of[held] // parts, term[held]) for part, held in enumerate(chosen)]
+    for step in range(1, steps + 1):  # Adam over batches of the chosen texts, with shrinking steps
+        toxic, of, term = batches[step % parts]
+        n, pace = len(toxic), rate * (1 - step / (steps + 1))
         margin, total = _margins(bias[0], weights, factors, of, term, n)
         wrong = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) / n
         w = np.bincount(term, wrong[of], len(weights))
@@ -151,7 +157,7 @@ def _train(toxic: np.ndarray, of: np.ndarray, term: np.ndarray, steps: int, rate
         for v, m, s, g in zip(values, means, squares, slopes):
             m += 0.1 * (g - m)
             s += 0.001 * (g * g - s)
-            v -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
+            v -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
     return ToxicityModel(place, float(bias[0]), weights, factors)
 
 
