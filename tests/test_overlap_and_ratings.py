@@ -48,6 +48,15 @@ def test_pairs_that_cannot_rank_are_never_made(spark, monkeypatch):
     assert made[1].count() and not made[1].where("a < 9000 AND b >= 9000").count()
 
 
+def test_users_who_like_much_make_no_table_of_pairs(spark, monkeypatch):
+    likes = {(u, i) for u in range(3) for i in range(u, 700, u + 1)}
+    made, counted = [], overlap._common
+    monkeypatch.setattr(overlap, "_common", lambda rows, search: made.append(counted(rows, search)) or made[-1])
+    table = spark.createDataFrame([*likes], "user_id long, item_id long")
+    assert {tuple(r) for r in overlap.top_overlaps(table, 3).collect()} == brute_force(likes, 3)
+    assert max(pairs.count() for pairs in made) <= 3 * 700
+
+
 def test_predictions_find_planted_tastes(spark):
     rng = random.Random(3)
     rate = lambda u, i: min(5.0, max(0.5, 3 + (1.2 if u % 2 == i % 2 else -1.2) + (0.5 if i < 10 else 0) + rng.gauss(0, 0.2)))
