@@ -101,3 +101,27 @@ def test_top_unseen_blocked_fallback_matches_broadcast(spark):
     for key, (item, score) in small.items():
         assert large[key][1] == pytest.approx(score, abs=1e-9)
         assert large[key][0] == item or large[key][1] == pytest.approx(score, abs=1e-12)
+
+
+def test_unseen_items_are_found_without_scoring_most_pairs(spark):
+    from sparkmill.operators import recommend
+
+    rng = np.random.default_rng(5)
+    items = rng.normal(size=(6000, 4)) * rng.pareto(2, (6000, 1))
+    people = rng.normal(size=(60, 4))
+    seen = {(u, int(i)) for u in range(60) for i in rng.integers(0, 6000, 3000 if u == 7 else 20)}
+    seen |= {(u, int(i)) for u in range(20) for i in np.argsort(-items @ people[u])[:15]}
+    index = recommend._ItemIndex(np.arange(6000), items)
+    scored, scores = [], index._scores
+    index._scores = lambda users, of, *rest: scored.append(len(of)) or scores(users, of, *rest)
+    by, what = np.array(sorted(seen)).T
+    user, rank, item, _ = index.best(people, what, by, 5, 1 << 20)
+    every = people @ items.T
+    every[by, what] = -np.inf
+    want = np.argsort(-every, axis=1)[:, :5]
+    assert item.reshape(60, 5).tolist() == want.tolist() and rank[:5].tolist() == [1, 2, 3, 4, 5]
+    assert sum(scored) * recommend.BOX_ITEMS < 0.5 * every.size
+    table = lambda m, name: spark.createDataFrame([(i, v) for i, v in enumerate(m.tolist())], f"{name} long, features array<double>")
+    users = table(people, "user_id")
+    found = recommend.top_unseen_factors(users, table(items, "item_id"), spark.createDataFrame([*seen], "user_id long, item_id long"), users, 5)
+    assert [r["item_id"] for r in found.orderBy("user_id", "rank").collect()] == want.ravel().tolist()
