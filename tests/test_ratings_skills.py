@@ -246,3 +246,24 @@ def test_als_renumbers_ids_beyond_32_bits(spark):
     assert recs and all((x["user_id"], x["item_id"]) not in seen for x in recs)
     in_group = [((x["user_id"] - big) < 20) == ((x["item_id"] - 3 * big) < 10) for x in recs]
     assert sum(in_group) / len(in_group) > 0.9
+
+
+@pytest.mark.parametrize("together", [1, 256])
+def test_warp_steps_taken_at_once_learn_as_single_ones_do(monkeypatch, together):
+    import numpy as np
+    import pyarrow as pa
+
+    from sparkmill.operators import warp
+
+    # made-up tastes: users like items of their own parity
+    monkeypatch.setattr(warp, "TOGETHER", together)
+    rng = np.random.default_rng(1)
+    likes = sorted({(u, int(i) * 2 + u % 2) for u in range(400) for i in rng.integers(0, 200, 20)})
+    likes = pa.table(list(zip(*likes)), names=["user_id", "item_id"])
+    state = pa.table([["u"] * 400 + ["i"] * 400, [*range(400)] * 2, rng.uniform(-0.1, 0.1, (800, 4)).tolist(), [0.0] * 800], names=warp.COLUMNS)
+    for epoch in range(8):
+        state = warp._stratum_sgd(epoch, 0, 7, 400, 0.03, 1e-6, 10)((pa.scalar(0),), likes, state)
+    factors = dict(zip(zip(state["kind"].to_pylist(), state["id"].to_pylist()), state["factors"].to_pylist()))
+    users, items = (np.array([factors[kind, n] for n in range(400)]) for kind in "ui")
+    best = np.argsort(-(users @ items.T), axis=1)[:, :10]
+    assert (best % 2 == np.arange(400)[:, None] % 2).mean() > 0.95
