@@ -8,11 +8,12 @@ repeating rows. With ``available_now=True`` a run processes everything that
 has arrived and then stops (for scheduled runs); otherwise the queries keep
 running and their handles are returned.
 
-Repeated deliveries are dropped with streaming de-duplication, whose state is
-keyed by the record key and spread over the shuffle partitions; no watermark
-is set because a copy may arrive arbitrarily late. For very large key spaces
-configure the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) before the first run.
+Repeated responses and posts are dropped with streaming de-duplication, whose
+state is keyed by the record key and spread over the shuffle partitions; no
+watermark is set because a copy may arrive arbitrarily late. For very large key
+spaces configure the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) before the first run. The
+daily totals keep no such state: they merge each batch into tables.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from sparkmill.sources.tables import CENSUS_SCHEMA, MOVIE_RATINGS_SCHEMA, POSTS_
 
 CURRENT_RATINGS_SCHEMA = ("user_id bigint, item_id bigint, rating double, rated_at timestamp, versions bigint, "
                           "batch_id bigint")
+RATED_DAYS_SCHEMA = ("item_id bigint, day date, user_id bigint, rated_at timestamp, rating double, batch_id bigint, "
+                     "month int")
+DAY_TOTALS_SCHEMA = "item_id bigint, day date, ratings bigint, raters bigint, rating_sum double, batch_id bigint"
 
 
 def _source(spark: SparkSession, schema, landing: str, files_per_batch: int) -> DataFrame:
@@ -133,8 +137,9 @@ def rating_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoi
     return _finish([q], available_now)
 
 
-def _append(rows: DataFrame, batch_id: int, path: str) -> None:
-    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
+def _append(rows: DataFrame, batch_id: int, path: str, *parts: str) -> None:
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append") \
+        .partitionBy("batch_id", *parts).parquet(path)
 
 
 def current_ratings(spark: SparkSession, table: str) -> DataFrame:
@@ -155,37 +160,44 @@ def item_daily_stream(spark: SparkSession, landing: str, totals: str, checkpoint
                       available_now: bool = True, files_per_batch: int = 1):
     """Per movie and event day: distinct ratings, distinct raters, mean rating.
 
-    Two queries over the same feed, each de-duplicating on its own key before
-    aggregating, so every count is exact and every state row is small: one
-    keeps (ratings, rating sum) per (item, day) over distinct rating rows, the
-    other counts distinct (item, day, user). Each batch appends the changed
-    totals with its batch id; ``item_day_totals`` reads the newest of each.
+    Each batch adds its rows to a history parted by event month. The movies and
+    days that it touched are then counted anew from the months it touched, so
+    every count is exact however late a row comes, and nothing is kept in
+    memory between batches. The changed totals are appended with the batch id;
+    ``item_day_totals`` reads the newest of each. A retried batch adds rows
+    that are there already, which changes no count.
     """
-    feed = _source(spark, MOVIE_RATINGS_SCHEMA, landing, files_per_batch).where(F.col("rating").isNotNull()) \
-        .withColumn("day", utc_day("rated_at"))
-    ratings = (feed.dropDuplicates(["user_id", "item_id", "rated_at", "rating"])
-                   .groupBy("item_id", "day").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")))
-    raters = (feed.select("item_id", "day", "user_id").dropDuplicates(["item_id", "day", "user_id"])
-                  .groupBy("item_id", "day").agg(F.count(F.lit(1)).alias("raters")))
-
-    def sink(name: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append") \
-                .parquet(os.path.join(totals, name))
-        return write
-
-    q1 = _start(ratings.writeStream.outputMode("update").foreachBatch(sink("ratings"))
-                .option("checkpointLocation", os.path.join(checkpoint, "ratings")), available_now)
-    q2 = _start(raters.writeStream.outputMode("update").foreachBatch(sink("raters"))
-                .option("checkpointLocation", os.path.join(checkpoint, "raters")), available_now)
-    return _finish([q1, q2], available_now)
+    feed = _source(spark, MOVIE_RATINGS_SCHEMA, landing, files_per_batch) \
+        .where("item_id IS NOT NULL AND rated_at IS NOT NULL AND rating IS NOT NULL")
+    history = os.path.join(totals, "history")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("day", utc_day("rated_at")).select(
+            "item_id", "day", "user_id", "rated_at", "rating", (12 * F.year("day") + F.month("day")).alias("month"))
+        _append(rows, batch_id, history, "month")
+        known = batch.sparkSession.read.schema(RATED_DAYS_SCHEMA).parquet(history)
+        touched = [r["month"] for r in known.where(F.col("batch_id") == batch_id).select("month").distinct().collect()]
+        _append(_day_totals(known.where(F.col("month").isin(touched))).where(F.col("changed") == batch_id).drop("changed"),
+                batch_id, os.path.join(totals, "days"))
+
+    q = _start(feed.writeStream.foreachBatch(count).option("checkpointLocation", os.path.join(checkpoint, "days")),
+               available_now)
+    return _finish([q], available_now)
+
+
+def _day_totals(rows: DataFrame) -> DataFrame:
+    """Totals of every movie and day in ``rows``, and the last batch that ``changed`` them. All
+    rows of a user, movie and day are brought together once, which serves both counts."""
+    key = ["item_id", "day", "user_id"]
+    distinct = rows.repartition(*key).groupBy(*key, "rated_at", "rating").agg(F.max("batch_id").alias("changed"))
+    by_user = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"),
+                                         F.max("changed").alias("changed"))
+    return by_user.groupBy("item_id", "day").agg(F.sum("ratings").alias("ratings"), F.count(F.lit(1)).alias("raters"),
+                                                 F.sum("rating_sum").alias("rating_sum"), F.max("changed").alias("changed"))
 
 
 def item_day_totals(spark: SparkSession, totals: str) -> DataFrame:
-    r = spark.read.parquet(os.path.join(totals, "ratings")).groupBy("item_id", "day").agg(
-        F.max_by(F.struct("ratings", "rating_sum"), "batch_id").alias("r"))
-    u = spark.read.parquet(os.path.join(totals, "raters")).groupBy("item_id", "day").agg(
-        F.max_by("raters", "batch_id").alias("raters"))
-    return r.join(u, ["item_id", "day"], "inner").select(
-        "item_id", "day", F.col("r.ratings").cast("bigint").alias("ratings"), F.col("raters").cast("bigint"),
-        (F.col("r.rating_sum") / F.col("r.ratings")).alias("avg_rating"))
+    newest = spark.read.schema(DAY_TOTALS_SCHEMA).parquet(os.path.join(totals, "days")).groupBy("item_id", "day").agg(
+        F.max_by(F.struct("ratings", "raters", "rating_sum"), "batch_id").alias("t"))
+    return newest.select("item_id", "day", "t.ratings", "t.raters",
+                         (F.col("t.rating_sum") / F.col("t.ratings")).alias("avg_rating"))

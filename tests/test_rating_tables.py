@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from sparkmill.functions.columns import utc_day
 from sparkmill.plans import ratings
 from sparkmill.sources.tables import read_movie_ratings
 from sparkmill.streaming import jobs
@@ -34,3 +37,18 @@ def test_streamed_batches_are_merged_into_snapshots(spark, odd, tmp_path):
         jobs.rating_upsert_stream(spark, landing, table, checkpoint, merge_every=2)
     assert (tmp_path / "table" / "snapshots" / "batch_id=1").is_dir()
     assert _rows(jobs.current_ratings(spark, table)) == _rows(ratings.latest_ratings(first.unionByName(second)))
+
+
+def test_daily_totals_count_late_and_repeated_rows(spark, odd, tmp_path):
+    _, first, second = _halves(spark, odd)
+    late = first.limit(3).withColumn("user_id", F.col("user_id") + 1_000_000)
+    landing, totals, checkpoint = (str(tmp_path / name) for name in ("landing", "totals", "checkpoint"))
+    for delivery in (first, second, first.limit(5), late):
+        delivery.coalesce(1).write.mode("append").parquet(landing)
+        jobs.item_daily_stream(spark, landing, totals, checkpoint)
+    distinct = (first.unionByName(second).unionByName(late).where("rating IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL")
+                .withColumn("day", utc_day("rated_at")).select("item_id", "day", "user_id", "rated_at", "rating").distinct())
+    want = distinct.groupBy("item_id", "day").agg(F.count("*"), F.size(F.collect_set(F.struct("user_id"))), F.round(F.avg("rating"), 9))
+    got = jobs.item_day_totals(spark, totals).withColumn("avg_rating", F.round("avg_rating", 9))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert not list((tmp_path / "checkpoint").rglob("state"))  # nothing grows in memory from batch to batch
