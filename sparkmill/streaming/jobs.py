@@ -13,7 +13,7 @@ state is keyed by the record key and spread over the shuffle partitions; no
 watermark is set because a copy may arrive arbitrarily late. For very large key
 spaces configure the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) before the first run. The
-daily totals keep no such state: they merge each batch into tables.
+rating jobs keep no such state: they merge each batch into tables.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from sparkmill.functions.columns import utc_day
 from sparkmill.sources.files import read_newest
 from sparkmill.sources.tables import CENSUS_SCHEMA, MOVIE_RATINGS_SCHEMA, POSTS_SCHEMA
 
-CURRENT_RATINGS_SCHEMA = ("user_id bigint, item_id bigint, rating double, rated_at timestamp, versions bigint, "
+RATING_VERSIONS_SCHEMA = ("user_id bigint, item_id bigint, rated_at timestamp, rating double, ingested_at timestamp, "
                           "batch_id bigint")
 RATED_DAYS_SCHEMA = ("item_id bigint, day date, user_id bigint, rated_at timestamp, rating double, batch_id bigint, "
                      "month int")
@@ -110,30 +110,26 @@ def rating_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoi
                          available_now: bool = True, files_per_batch: int = 1, merge_every: int = 20):
     """Keep the current-ratings table up to date from the rating feed.
 
-    A streaming aggregation keyed by (user, item) holds the latest version (by
-    rated_at, then ingested_at, then rating) and the set of distinct
-    (rated_at, rating) versions; late rows of any age update it correctly.
-    Each batch upserts the pairs it changed: their full current rows are
-    appended under the batch id. Every ``merge_every`` batches the changes are
-    merged into a new snapshot of the whole table, so ``current_ratings`` reads
-    one snapshot and few changes however long the stream runs. A retried batch
-    writes identical rows, so retries are harmless.
+    The table holds the distinct versions of every (user, item), from which
+    ``current_ratings`` takes the latest (by rated_at, then ingested_at, then
+    rating) and their number; late rows of any age update it correctly. Each
+    batch adds its own versions under the batch id, so its work does not grow
+    with the table and nothing is kept in memory between batches. Every
+    ``merge_every`` batches the changes are merged into a new snapshot of the
+    whole table, so ``current_ratings`` reads one snapshot and few changes
+    however long the stream runs. A retried batch writes identical rows, so
+    retries are harmless.
     """
-    feed = _source(spark, MOVIE_RATINGS_SCHEMA, landing, files_per_batch).where(F.col("rating").isNotNull())
-    state = feed.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("rated_at", "ingested_at", "rating")).alias("cur"),
-        F.collect_set(F.struct("rated_at", "rating")).alias("vs"))
+    from sparkmill.plans.ratings import rating_versions
+
+    feed = _source(spark, MOVIE_RATINGS_SCHEMA, landing, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("user_id", "item_id", F.col("cur.rating").alias("rating"),
-                            F.col("cur.rated_at").alias("rated_at"),
-                            F.size("vs").cast("bigint").alias("versions"))
-        _append(rows, batch_id, os.path.join(table, "changes"))
+        _append(rating_versions(batch), batch_id, os.path.join(table, "changes"))
         if (batch_id + 1) % merge_every == 0:
-            _append(current_ratings(batch.sparkSession, table), batch_id, os.path.join(table, "snapshots"))
+            _append(_merged_versions(batch.sparkSession, table), batch_id, os.path.join(table, "snapshots"))
 
-    q = _start(state.writeStream.outputMode("update").foreachBatch(upsert)
-               .option("checkpointLocation", checkpoint), available_now)
+    q = _start(feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), available_now)
     return _finish([q], available_now)
 
 
@@ -142,16 +138,20 @@ def _append(rows: DataFrame, batch_id: int, path: str, *parts: str) -> None:
         .partitionBy("batch_id", *parts).parquet(path)
 
 
-def current_ratings(spark: SparkSession, table: str) -> DataFrame:
-    """The current-ratings table: the newest row of each pair in the last snapshot and the
-    changes since."""
+def _merged_versions(spark: SparkSession, table: str) -> DataFrame:
+    """The versions in the last snapshot and in the changes since."""
+    from sparkmill.plans.ratings import upsert_versions
+
     snapshot, merged = read_newest(spark, os.path.join(table, "snapshots"), "batch_id")
-    rows = spark.read.schema(CURRENT_RATINGS_SCHEMA).parquet(os.path.join(table, "changes")).where(F.col("batch_id") > merged)
-    if snapshot is not None:
-        rows = rows.unionByName(snapshot.withColumn("batch_id", F.lit(merged).cast("long")))
-    latest = rows.groupBy("user_id", "item_id").agg(
-        F.max_by(F.struct("rating", "rated_at", "versions"), "batch_id").alias("r"))
-    return latest.select("user_id", "item_id", "r.rating", "r.rated_at", "r.versions")
+    changes = spark.read.schema(RATING_VERSIONS_SCHEMA).parquet(os.path.join(table, "changes"))
+    return upsert_versions(snapshot, changes.where(F.col("batch_id") > merged))
+
+
+def current_ratings(spark: SparkSession, table: str) -> DataFrame:
+    """The current-ratings table: one row per pair with its latest rating and number of versions."""
+    from sparkmill.plans.ratings import latest_from_versions
+
+    return latest_from_versions(_merged_versions(spark, table))
 
 
 # ---------------------------------------------------------- daily item totals
