@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmill.operators import features
 from sparkmill.operators.features import fold_dictionaries
 from sparkmill.operators.least_squares import moments, penalised_fit, root_mean_squared_error
 from sparkmill.operators.metrics import auc_by_group
@@ -101,3 +102,11 @@ def test_tree_depth_is_chosen_on_training_rows(spark, sf001):
         scored = model.transform(prep.transform(train.where(F.col("fold") == fold)))
         found.append(census_models.metrics.binary_auc(scored.select("label", census_models._class1().alias("p")), "p"))
     assert {r["max_depth"]: r["mean_auc"] for r in table}[3] == pytest.approx(np.mean(found), abs=0.005)
+
+
+def test_a_large_training_table_is_kept_in_more_parts(spark, monkeypatch):
+    train = spark.range(3000).select(F.col("id").alias("record_id"), (F.col("id") % 70).cast("double").alias("age")).coalesce(1)
+    prep = features.fit_preparation(train, numeric=["age"])
+    monkeypatch.setattr(features, "PART_ROWS", 100)
+    parts = census_models._vectors(prep, train).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 3000 and max(r["count"] for r in parts) < 200
