@@ -110,3 +110,9 @@ def test_a_large_training_table_is_kept_in_more_parts(spark, monkeypatch):
     monkeypatch.setattr(features, "PART_ROWS", 100)
     parts = census_models._vectors(prep, train).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in parts) == 3000 and max(r["count"] for r in parts) < 200
+
+
+def test_points_of_a_large_table_are_clustered_in_more_parts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(features, "PART_ROWS", 200)
+    parts = census_models.kmeans_points(spark, sf001).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 8 and max(r["count"] for r in parts) < 400
