@@ -267,3 +267,12 @@ def test_warp_steps_taken_at_once_learn_as_single_ones_do(monkeypatch, together)
     users, items = (np.array([factors[kind, n] for n in range(400)]) for kind in "ui")
     best = np.argsort(-(users @ items.T), axis=1)[:, :10]
     assert (best % 2 == np.arange(400)[:, None] % 2).mean() > 0.95
+
+
+def test_warp_trains_every_group_in_a_task_of_its_own(spark):
+    from sparkmill.operators.warp import fit_warp
+
+    likes = spark.range(2000).select((F.col("id") % 100).alias("user_id"), (F.col("id") * 7 % 97).alias("item_id"))
+    users, items = fit_warp(likes, rank=2, epochs=1, blocks=5)
+    assert users.count() == 100 and items.count() == 97
+    assert users.select(F.spark_partition_id()).distinct().count() == 5
