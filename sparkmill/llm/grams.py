@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sparkmill.llm.text import HashIndex, text_blocks
 
 _PENDING = 1 << 22
+_TOGETHER = 1 << 20
 
 
 def ended(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +76,46 @@ def gram_counts(docs: DataFrame, length: int, prepare: Callable = ended, text: s
     return docs.select(text).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def columns(table: DataFrame) -> list[np.ndarray]:
+    """The columns of a small table."""
+    return [c.to_numpy() for c in table.toArrow().columns]
+
+
+def whole_places(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of many rows at a time, cut only where the first column changes."""
+    held: list[list[np.ndarray]] = []
+    rows = 0
+    for batch in batches:
+        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        rows += len(batch)
+        if rows >= _TOGETHER and held[0][0][0] != held[-1][0][-1]:
+            all_rows = [np.concatenate(c) for c in zip(*held)]
+            cut = int(np.searchsorted(all_rows[0], all_rows[0][-1]))
+            yield [c[:cut] for c in all_rows]
+            held, rows = [[c[cut:] for c in all_rows]], rows - cut
+    if rows:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
+def most_frequent(table: DataFrame, times: str, most: int) -> int:
+    """The least count for which at most ``most`` rows of ``table`` have as many ``times``."""
+    counts, rows = columns(table.groupBy(times).agg(F.count("*")))
+    order = np.argsort(-counts)
+    over = counts[order][np.cumsum(rows[order]) > most]
+    return int(over[0]) + 1 if len(over) else 0
+
+
+def missing(index: HashIndex, values: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the values that ``index`` doesn't hold: the text, the value, and how often it is there.
+    ``of`` is the number of each value's text."""
+    left = index.find(values) < 0
+    values, of = values[left], of[left]
+    order = np.lexsort((values, of))
+    values, of = values[order], of[order]
+    new = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (of[1:] != of[:-1]))[:len(of)])
+    return of[new], values[new], np.diff(new, append=len(of))
+
+
 class BackoffModel:
     """Log probabilities (base 10) of n-grams, and for every context what it adds where an
     n-gram is missing and a shorter context has to do.

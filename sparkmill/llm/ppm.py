@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.llm.grams import BackoffModel, codes, ended, gram_counts
+from sparkmill.llm.grams import (BackoffModel, codes, columns, ended, gram_counts, missing, most_frequent,
+                                 whole_places)
 from sparkmill.llm.text import (LOWER, SPACE, HashIndex, add_columns, owners, span_hashes, spans, sums_by_text,
                                 text_blocks)
 from sparkmill.workspace import cut_lineage
@@ -33,7 +34,6 @@ from sparkmill.workspace import cut_lineage
 NODES = 1 << 21
 CONTEXT = 5
 _SHORT = 3
-_TOGETHER = 1 << 20
 _PLAIN = np.where(SPACE, 0x20, LOWER).astype(np.uint8)
 
 
@@ -50,14 +50,10 @@ def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def train(docs: DataFrame, text: str = "text", context: int = CONTEXT) -> BackoffModel:
     """The model of all contexts of up to ``context`` bytes, held in memory. ``score`` needs no
     such model and takes training texts of any size."""
-    code, n = _columns(gram_counts(docs, context + 1, plain, text))
+    code, n = columns(gram_counts(docs, context + 1, plain, text))
     return _with_escapes(_levels(code.view(np.uint64), n, 1, context + 1))
 
 
-def _columns(table: DataFrame) -> list[np.ndarray]:
-    return [c.to_numpy() for c in table.toArrow().columns]
-
-
 def _levels(code: np.ndarray, n: np.ndarray, shortest: int, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """The n-grams of each length that the given ones end with, and how often they occur."""
     levels = []
@@ -100,12 +96,12 @@ def gram_scores(docs: DataFrame, train_on: DataFrame, text: str = "text", contex
     length = context + 1
     short = min(_SHORT, length)
     known = cut_lineage(gram_counts(train_on, length, plain, text))
-    code, n = _columns(known.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * short) - 1)).alias("code"))
+    code, n = columns(known.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * short) - 1)).alias("code"))
                        .agg(F.sum("n").alias("n")))
     shared = docs.sparkSession.sparkContext.broadcast(_levels(code.view(np.uint64), n, 1, short))
 
     def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, code, n, asked in _whole_places(batches):
+        for _, code, n, asked in whole_places(batches):
             code = code.view(np.uint64)
             longer = _levels(code[~asked], n[~asked], short + 1, length)
             wanted = code[asked]
@@ -120,30 +116,6 @@ def gram_scores(docs: DataFrame, train_on: DataFrame, text: str = "text", contex
             .mapInArrow(work_out, "code long, times long, logp double"))
 
 
-def _whole_places(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns of many rows at a time, cut only where the first column changes."""
-    held: list[list[np.ndarray]] = []
-    rows = 0
-    for batch in batches:
-        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-        rows += len(batch)
-        if rows >= _TOGETHER and held[0][0][0] != held[-1][0][-1]:
-            columns = [np.concatenate(c) for c in zip(*held)]
-            cut = int(np.searchsorted(columns[0], columns[0][-1]))
-            yield [c[:cut] for c in columns]
-            held, rows = [[c[cut:] for c in columns]], rows - cut
-    if rows:
-        yield [np.concatenate(c) for c in zip(*held)]
-
-
-def _most_frequent(table: DataFrame, times: str, most: int) -> int:
-    """The least count for which at most ``most`` rows of ``table`` have as many ``times``."""
-    counts, rows = _columns(table.groupBy(times).agg(F.count("*")))
-    order = np.argsort(-counts)
-    over = counts[order][np.cumsum(rows[order]) > most]
-    return int(over[0]) + 1 if len(over) else 0
-
-
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n``: how often each word occurs, as a 64-bit hash of its lower-case form."""
 
@@ -168,8 +140,8 @@ def score(docs: DataFrame, train_on: DataFrame, key: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     grams = cut_lineage(gram_scores(docs, train_on, text, context))
-    least = _most_frequent(grams, "times", nodes)
-    code, logp = _columns(grams.where(F.col("times") >= least).select("code", "logp"))
+    least = most_frequent(grams, "times", nodes)
+    code, logp = columns(grams.where(F.col("times") >= least).select("code", "logp"))
     model = spark.sparkContext.broadcast((HashIndex(code.view(np.uint64)), np.append(logp, 0.0)))
     counts = cut_lineage(word_counts(train_on, text))
     ends = train_on.count()
@@ -224,11 +196,6 @@ def score(docs: DataFrame, train_on: DataFrame, key: str = "doc_id", text: str =
 
 def _left_over(keys: pa.Array, gram: bool, index: HashIndex, values: np.ndarray, of: np.ndarray) -> pa.RecordBatch:
     """How often each text holds each value that ``index`` doesn't."""
-    left = index.find(values) < 0
-    values, of = values[left], of[left]
-    order = np.lexsort((values, of))
-    values, of = values[order], of[order]
-    new = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (of[1:] != of[:-1]))[:len(of)])
-    return pa.RecordBatch.from_arrays(
-        [keys.take(pa.array(of[new])), pa.array(np.full(len(new), gram)), pa.array(values[new].view(np.int64)),
-         pa.array(np.diff(new, append=len(of)))], names=["key", "gram", "code", "n"])
+    of, values, n = missing(index, values, of)
+    return pa.RecordBatch.from_arrays([keys.take(pa.array(of)), pa.array(np.full(len(of), gram)), pa.array(values.view(np.int64)),
+                                       pa.array(n)], names=["key", "gram", "code", "n"])

@@ -147,6 +147,50 @@ def test_perplexity_tells_noise_from_trusted_text(spark):
     assert total == pytest.approx(1, abs=1e-6)
 
 
+def _plain_perplexity(trained: list[str], text: str, length: int) -> float:
+    """Interpolated modified Kneser-Ney over bytes, one n-gram at a time."""
+    padded = lambda t: bytes(length - 1) + t.encode() + b"\0"
+    grams = lambda t: [padded(t)[i:i + length] for i in range(len(padded(t)) - length + 1)]
+    levels = [collections.Counter(g for t in trained for g in grams(t))]
+    for _ in range(length - 1):
+        levels.append(collections.Counter(g[1:] for g in levels[-1]))
+    followers, discounts = collections.defaultdict(list), {}
+    for level in levels:
+        often = collections.Counter(level.values())
+        n1, n2, n3, n4 = (often[i] for i in (1, 2, 3, 4))
+        off = [0.5, 0.75, 0.9]
+        if n1 and n2 and n3 and n4:
+            y = n1 / (n1 + 2 * n2)
+            off = [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        for gram, n in level.items():
+            discounts[gram] = off[min(n, 3) - 1]
+            followers[gram[:-1]].append(gram)
+
+    def chance(gram: bytes) -> float:
+        if not gram:
+            return 1 / 256
+        level, others = levels[length - len(gram)], followers[gram[:-1]]
+        if not others:
+            return chance(gram[1:])
+        left = sum(discounts[g] for g in others) * chance(gram[1:])
+        return (level[gram] - discounts.get(gram, 0.0) + left) / sum(level[g] for g in others)
+
+    return math.exp(-sum(math.log(chance(g)) for g in grams(text)) / len(grams(text)))
+
+
+def test_perplexity_equals_plain_kneser_ney_with_four_bytes_of_context(spark):
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(60)]
+    texts = [" ".join(rng.choice(words, 12)) for _ in range(30)] + ["", "zebra \u00e9", "abc", "abc"]
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], SCHEMA)
+    want = [_plain_perplexity(texts[:25], t, 5) for t in texts]
+    for nodes in (4, 300, 1 << 21):  # how many n-grams are broadcast changes no perplexity
+        judged = perplexity.with_verdict(docs, docs.where("doc_id < 25").select("doc_id"), nodes=nodes).collect()
+        assert len(judged) == len(texts)
+        for row in judged:
+            assert row["perplexity"] == pytest.approx(want[row["doc_id"]])
+
+
 @pytest.mark.parametrize("toxic", [lambda a, b: a and b, lambda a, b: a != b], ids=["both", "one of two"])
 def test_toxicity_learns_a_pair_that_neither_word_tells(spark, toxic):
     rng = np.random.default_rng(2)
