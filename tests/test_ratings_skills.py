@@ -276,3 +276,26 @@ def test_warp_trains_every_group_in_a_task_of_its_own(spark):
     users, items = fit_warp(likes, rank=2, epochs=1, blocks=5)
     assert users.count() == 100 and items.count() == 97
     assert users.select(F.spark_partition_id()).distinct().count() == 5
+
+
+def test_search_for_unseen_items_takes_more_tasks_for_more_pairs(spark):
+    vector = lambda key: F.array(*[F.sin(F.col(key) * n) for n in (1, 2, 3)]).alias("features")
+    users, items = (spark.range(n).withColumnRenamed("id", key).select(key, vector(key)) for n, key in ((90, "user_id"), (50, "item_id")))
+    seen = users.select("user_id", (F.col("user_id") % 50).alias("item_id"))
+    whole, dealt = (recommend.top_unseen_factors(users, items, seen, users, k=3, pairs_per_task=most) for most in (10**10, 100))
+    assert dealt.rdd.getNumPartitions() == 45
+    found, want = (sorted(x.collect()) for x in (dealt, whole))
+    assert len(want) == 270 and [r[:3] for r in found] == [r[:3] for r in want]
+    assert [r["score"] for r in found] == pytest.approx([r["score"] for r in want])
+
+
+def test_search_for_unseen_items_sends_tasks_nothing_that_needs_this_package(spark, monkeypatch):
+    import pickle
+
+    sent, context = [], type(spark.sparkContext)
+    broadcast = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda self, value: sent.append(value) or broadcast(self, value))
+    users, items = (spark.createDataFrame([(1, [1.0, 2.0]), (2, [2.0, 1.0])], f"{key} long, features array<double>") for key in ("user_id", "item_id"))
+    found = recommend.top_unseen_factors(users, items, users.selectExpr("user_id", "user_id AS item_id"), users, k=1).collect()
+    assert {(r["user_id"], r["item_id"]) for r in found} == {(1, 2), (2, 1)}
+    assert sent and not any(b"sparkmill" in pickle.dumps(value) for value in sent)
