@@ -125,3 +125,16 @@ def test_unseen_items_are_found_without_scoring_most_pairs(spark):
     users = table(people, "user_id")
     found = recommend.top_unseen_factors(users, table(items, "item_id"), spark.createDataFrame([*seen], "user_id long, item_id long"), users, 5)
     assert [r["item_id"] for r in found.orderBy("user_id", "rank").collect()] == want.ravel().tolist()
+
+
+def test_few_items_are_sorted_for_users_with_many_close_scores(monkeypatch):
+    from sparkmill.operators import recommend
+
+    rng = np.random.default_rng(3)
+    items, people = rng.normal(size=(20_000, 10)), rng.normal(size=(50, 10))
+    sort, lengths = np.lexsort, []
+    monkeypatch.setattr(recommend.np, "lexsort", lambda keys: lengths.append(len(keys[0])) or sort(keys))
+    none = np.array([], np.int64)
+    _, _, item, _ = recommend._ItemIndex(np.arange(20_000), items).best(people, none, none, 10, 1 << 20)
+    assert item.reshape(50, 10).tolist() == np.argsort(-people @ items.T, axis=1)[:, :10].tolist()
+    assert lengths[0] < 30 * len(people)
