@@ -49,9 +49,10 @@ class RatingModel:
 
 def fit_ratings(ratings: DataFrame, rank: int = 16, max_iter: int = 10, reg: float = 0.3, shrink: float = 25.0, seed: int = 1
                 ) -> RatingModel:
-    """Fit ``user_id, item_id, rating``. ``shrink`` is the number of average ratings that every
-    user and item is assumed to have besides its own."""
-    ratings = cut_lineage(ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("rating")).dropna())
+    """Fit ``user_id, item_id, rating``, which are read a few times and so are best a stored table.
+    ``shrink`` is the number of average ratings that every user and item is assumed to have besides
+    its own."""
+    ratings = ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("rating")).dropna()
     scale = cut_lineage(ratings.agg(F.avg("rating").alias("mean"), F.min("rating").alias("least"), F.max("rating").alias("most")))
     mean = scale.first()["mean"]
     shrunk = (F.sum("rest") / (F.count("*") + F.lit(shrink))).alias("departure")

@@ -40,8 +40,15 @@ def latest_from_versions(versions: DataFrame) -> DataFrame:
 
 
 def latest_ratings(feed: DataFrame) -> DataFrame:
-    """One current rating per (user, item); independent of arrival order and exact repeats."""
-    return latest_from_versions(rating_versions(feed))
+    """One current rating per (user, item); independent of arrival order and exact repeats.
+
+    Equal to ``latest_from_versions(rating_versions(feed))``, but ratings are shuffled once instead
+    of twice where the number of versions isn't asked for.
+    """
+    return (feed.where(F.col("rating").isNotNull()).groupBy("user_id", "item_id")
+                .agg(F.max(F.struct("rated_at", "ingested_at", "rating")).alias("cur"),
+                     F.count_distinct(F.struct("rated_at", "rating")).alias("versions"))
+                .select("user_id", "item_id", "cur.rating", "cur.rated_at", "versions"))
 
 
 def upsert_versions(current_versions: DataFrame | None, batch: DataFrame) -> DataFrame:

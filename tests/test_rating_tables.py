@@ -29,6 +29,14 @@ def test_second_delivery_is_merged_into_the_table(spark, odd, tmp_path):
     assert _rows(ratings.merge_ratings(spark, feed.limit(0), str(tmp_path / "empty"))) == []
 
 
+def test_current_ratings_are_found_with_one_shuffle(spark, odd):
+    feed = read_movie_ratings(spark, odd)
+    latest = ratings.latest_ratings(feed)
+    assert _rows(latest) == _rows(ratings.latest_from_versions(ratings.rating_versions(feed)))
+    plan = latest.select("user_id", "item_id", "rating")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_streamed_batches_are_merged_into_snapshots(spark, odd, tmp_path):
     _, first, second = _halves(spark, odd)
     landing, table, checkpoint = (str(tmp_path / name) for name in ("landing", "table", "checkpoint"))
