@@ -112,6 +112,12 @@ def test_a_large_training_table_is_kept_in_more_parts(spark, monkeypatch):
     assert sum(r["count"] for r in parts) == 3000 and max(r["count"] for r in parts) < 200
 
 
+def test_parts_are_small_for_a_million_rows(spark):
+    train = spark.range(1_000_000).withColumnRenamed("id", "record_id").coalesce(1)
+    parts = features.even_parts(train, "record_id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 1_000_000 and max(r["count"] for r in parts) < 350_000
+
+
 def test_points_of_a_large_table_are_clustered_in_more_parts(spark, sf001, monkeypatch):
     monkeypatch.setattr(features, "PART_ROWS", 200)
     parts = census_models.kmeans_points(spark, sf001).groupBy(F.spark_partition_id()).count().collect()
