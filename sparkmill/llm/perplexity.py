@@ -13,6 +13,8 @@ bytes, at most 2^16, are sent to every task. Texts look up the most frequent n-g
 ``NODES``, in a broadcast table and all others by a shuffled join.
 
 A text is rejected if its perplexity exceeds a quantile of that of trusted texts in its language.
+One trusted text in a hundred lies above it. With one in a thousand the limit is set by a few odd
+texts, and many poor ones pass.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from sparkmill.llm.text import HashIndex, add_columns, broadcast_if_small, owner
 from sparkmill.workspace import cut_lineage
 
 LENGTH = 5
-QUANTILE = 0.999
+QUANTILE = 0.99
 NODES = 1 << 21
 _SHORT = 2
 

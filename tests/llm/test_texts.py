@@ -147,6 +147,14 @@ def test_perplexity_tells_noise_from_trusted_text(spark):
     assert total == pytest.approx(1, abs=1e-6)
 
 
+def test_odd_trusted_texts_do_not_set_the_limit(spark):
+    rng = np.random.default_rng(4)
+    words = ["river", "stone", "over", "under", "green", "water", "light", "house"]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words, 40)), "en", None) for i in range(400)], SCHEMA)
+    judged = perplexity.with_verdict(docs, docs.select("doc_id"))
+    assert 3 <= judged.where("not kept").count() <= 5  # the one in a hundred that is most perplexing
+
+
 def _plain_perplexity(trained: list[str], text: str, length: int) -> float:
     """Interpolated modified Kneser-Ney over bytes, one n-gram at a time."""
     padded = lambda t: bytes(length - 1) + t.encode() + b"\0"

@@ -29,10 +29,11 @@ def test_second_delivery_is_merged_into_the_table(spark, odd, tmp_path):
     assert _rows(ratings.merge_ratings(spark, feed.limit(0), str(tmp_path / "empty"))) == []
 
 
-def test_current_ratings_are_found_with_one_shuffle(spark, odd):
-    feed = read_movie_ratings(spark, odd)
+def test_current_ratings_are_found_with_one_shuffle(spark):
+    feed = spark.createDataFrame([(1, 1, 3.0, 1, 5), (1, 1, 4.0, 2, 3), (1, 1, 4.0, 2, 4), (1, 2, None, 1, 1), (2, 1, 2.0, 1, 1), (2, 1, 5.0, 1, 1)],
+                                 "user_id long, item_id long, rating double, rated_at long, ingested_at long")
     latest = ratings.latest_ratings(feed)
-    assert _rows(latest) == _rows(ratings.latest_from_versions(ratings.rating_versions(feed)))
+    assert _rows(latest) == _rows(ratings.latest_from_versions(ratings.rating_versions(feed))) == [(1, 1, 4.0, 2, 2), (2, 1, 5.0, 1, 2)]
     plan = latest.select("user_id", "item_id", "rating")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
 
